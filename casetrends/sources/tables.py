@@ -47,13 +47,14 @@ def read_state_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_geo")
 
 
-def stream_feed_messages(spark: SparkSession, path: str,
+def stream_feed_messages(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message topic as a stream: Parquet files arriving under ``path``.
+    """The message topic as a stream: Parquet files arriving in ``folder``.
 
-    ``path`` may be a folder that new files land in, or one file or glob.
+    Only files whose names match ``file_glob`` are read, so the topic can
+    share a folder with other tables.
     """
-    reader = spark.readStream.schema(schemas.FEED_MESSAGES)
+    reader = spark.readStream.schema(schemas.FEED_MESSAGES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
