@@ -25,7 +25,7 @@ def load_state_history(spark: SparkSession, data_dir: str, warehouse: str | None
     """Write the state history table, replacing each written date; returns its folder."""
     path = table_dir(spark, data_dir, "state_history", warehouse)
     create_if_absent(spark, path, schemas.STATE_HISTORY, ["date"])
-    overwrite_partitions(history_rows(spark, data_dir), path, ["date"])
+    overwrite_partitions(history_rows(spark, data_dir), path, ["date"], cluster_by=["state"])
     return path
 
 
@@ -90,7 +90,8 @@ def write_county_csv(rows: DataFrame, path: str) -> None:
     NULL is written as an empty field and the empty string as ``""``, so the
     two stay apart on read; surrounding spaces are kept.
     """
-    overwrite_partitions(rows, path, ["report_date"], fmt="csv", options=CSV_OPTIONS)
+    overwrite_partitions(rows, path, ["report_date"], fmt="csv", options=CSV_OPTIONS,
+                         cluster_by=["uid"])
 
 
 def county_csv_archive(spark: SparkSession, data_dir: str, warehouse: str | None = None

@@ -254,7 +254,7 @@ def feed_backfill_publish(spark: SparkSession, data_dir: str, today="2021-04-05"
         F.current_timestamp().alias("published_at"), "req_date", "page_no", "record_count",
         "data")
     path = table_dir(spark, data_dir, "topic", warehouse)
-    overwrite_partitions(topic, path, ["req_date"])
+    overwrite_partitions(topic, path, ["req_date"], cluster_by=["page_no"])
     stored = spark.read.parquet(path).where(F.col("req_date").between(lo, hi))
     return stored.select("req_date", "page_no", "record_count", "data")
 

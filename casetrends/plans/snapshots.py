@@ -32,7 +32,7 @@ def state_snapshot_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     history = stored_history(spark, data_dir, warehouse)
     result = snap.state_snapshot(history, geo, day)
     path = _snapshot_table(spark, data_dir, warehouse)
-    overwrite_partitions(result.coalesce(1), path, ["date"])
+    overwrite_partitions(result, path, ["date"], cluster_by=["state"])
     return read_partitioned(spark, path, schemas.STATE_SNAPSHOT).where(F.col("date") == day)
 
 
@@ -59,7 +59,7 @@ def snapshot_backfill_job(spark: SparkSession, data_dir: str, first=None, last=N
     result = snap.snapshot_columns(
         snap.snapshot_backfill(history, lookup(spark, data_dir), first, last))
     path = _snapshot_table(spark, data_dir, warehouse)
-    overwrite_partitions(result.repartition("date"), path, ["date"])
+    overwrite_partitions(result, path, ["date"], cluster_by=["state"])
     stored = read_partitioned(spark, path, schemas.STATE_SNAPSHOT)
     if first is not None:
         stored = stored.where(F.col("date") >= as_date(first))
@@ -74,12 +74,13 @@ def export_snapshot_json(snapshots: DataFrame, path: str, digits: int = 10) -> N
     for name in ("active_idx", "density_idx"):
         out = out.withColumn(name, round_half_away(finite_or_null(F.col(name)), digits))
     overwrite_partitions(out, path, ["date"], fmt="json",
-                         options={"ignoreNullFields": "false", "encoding": "UTF-8"})
+                         options={"ignoreNullFields": "false", "encoding": "UTF-8"},
+                         cluster_by=["state"])
 
 
 def snapshot_json_export(spark: SparkSession, data_dir: str, warehouse: str | None = None
                          ) -> DataFrame:
     """Export the backfilled snapshots as JSON lines and return them read back."""
     path = table_dir(spark, data_dir, "snapshot_json", warehouse)
-    export_snapshot_json(backfill_rows(spark, data_dir).repartition("date"), path)
+    export_snapshot_json(backfill_rows(spark, data_dir), path)
     return read_partitioned(spark, path, schemas.STATE_SNAPSHOT, fmt="json")

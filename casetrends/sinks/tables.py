@@ -31,8 +31,18 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType,
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
-                         fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest."""
+                         fmt: str = "parquet", options: dict[str, str] | None = None,
+                         cluster_by: list[str] | None = None) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest.
+
+    With ``cluster_by``, rows are first range-partitioned on (partition
+    columns, cluster keys): each task then holds a contiguous slice and
+    writes files for only a few partition folders, while a large date is
+    still split across several tasks.
+    """
+    if cluster_by is not None:
+        slices = df.sparkSession.sparkContext.defaultParallelism
+        df = df.repartitionByRange(slices, *partition_by, *cluster_by)
     writer = (df.write.mode("overwrite").format(fmt)
               .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
     for key, value in (options or {}).items():

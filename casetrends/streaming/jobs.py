@@ -76,7 +76,8 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
         if not landed.report_dates and not landed.undated:
             return
         records = landing.current_records(landed.report_dates, landed.undated)
-        overwrite_partitions(records.select(*INGEST_COLUMNS), archive, ["report_date"])
+        overwrite_partitions(records.select(*INGEST_COLUMNS), archive, ["report_date"],
+                             cluster_by=["uid"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_partitioned(spark, archive, schema)
@@ -113,7 +114,7 @@ def stream_national_totals(spark: SparkSession, data_dir: str, warehouse: str |
             F.count(F.lit(1)).alias("counties"),
             F.coalesce(F.sum("confirmed_daily"), F.lit(0)).cast("bigint").alias("confirmed_daily"),
             F.coalesce(F.sum("deaths_daily"), F.lit(0)).cast("bigint").alias("deaths_daily"))
-        overwrite_partitions(totals, table, ["report_date"])
+        overwrite_partitions(totals, table, ["report_date"], cluster_by=[])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_partitioned(spark, table, NATIONAL).select(
@@ -131,7 +132,8 @@ def stream_state_daily_upsert(spark: SparkSession, data_dir: str, warehouse: str
     def handle(landing: FeedLanding, landed: LandedBatch) -> None:
         if not landed.report_dates:
             return
-        overwrite_partitions(rollup_state_daily(_live(landing, landed)), table, ["date"])
+        overwrite_partitions(rollup_state_daily(_live(landing, landed)), table, ["date"],
+                             cluster_by=["state"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_partitioned(spark, table, schemas.STATE_HISTORY)
@@ -154,7 +156,7 @@ def stream_quarantine_counts(spark: SparkSession, data_dir: str, warehouse: str
         counts = msgs.select("req_date", F.explode("reasons").alias("r")) \
             .groupBy("req_date", F.col("r.reason").alias("reason")) \
             .agg(F.sum("r.n").cast("bigint").alias("n")).where(F.col("n") > 0)
-        overwrite_partitions(counts, table, ["req_date"])
+        overwrite_partitions(counts, table, ["req_date"], cluster_by=["reason"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_partitioned(spark, table, QUARANTINE_COUNTS).select("req_date", "reason", "n")
@@ -183,7 +185,7 @@ def stream_late_page_alerts(spark: SparkSession, data_dir: str, warehouse: str |
         first = ok.groupBy("req_date", "page_no").agg(F.min("published_at").alias("first_ok_at"))
         lag = first.withColumn("lag_hours", hours_after_day_end(F.col("first_ok_at"),
                                                                 F.col("req_date")))
-        overwrite_partitions(lag, table, ["req_date"])
+        overwrite_partitions(lag, table, ["req_date"], cluster_by=["page_no"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_partitioned(spark, table, PAGE_LAG).where(F.col("lag_hours") > late_hours) \
@@ -203,11 +205,12 @@ def _county_tables(spark: SparkSession, data_dir: str, root: str) -> tuple[str,
     """The archive's current rows and the merged county table, created on first run."""
     base, merged = f"{root}/archive_current", f"{root}/county"
     if not _exists(spark, base):
-        overwrite_partitions(current_rows(spark, data_dir), base, ["report_date"])
+        overwrite_partitions(current_rows(spark, data_dir), base, ["report_date"],
+                             cluster_by=["uid"])
     if not _exists(spark, merged):
         initial = read_partitioned(spark, base, schemas.COUNTY_CURRENT) \
             .withColumn("msg_id", F.lit(None).cast("bigint"))
-        overwrite_partitions(initial, merged, ["report_date"])
+        overwrite_partitions(initial, merged, ["report_date"], cluster_by=["uid"])
     return base, merged
 
 
@@ -222,7 +225,8 @@ def _merge_dates(spark: SparkSession, base: str, merged: str, landing: FeedLandi
     dates = landed.report_dates
     archive = read_partitioned(spark, base, schemas.COUNTY_CURRENT) \
         .where(F.col("report_date").isin(dates))
-    overwrite_partitions(_merge_live(archive, _live(landing, landed)), merged, ["report_date"])
+    overwrite_partitions(_merge_live(archive, _live(landing, landed)), merged, ["report_date"],
+                         cluster_by=["uid"])
 
 
 def stream_county_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -257,12 +261,13 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
     geo = lookup(spark, data_dir)
     if not _exists(spark, history_path):
         overwrite_partitions(rollup_state_daily(read_partitioned(spark, merged, MERGED_COUNTY)),
-                             history_path, ["date"])
+                             history_path, ["date"], cluster_by=["state"])
     if not _exists(spark, snapshot_path):
         history = read_partitioned(spark, history_path, schemas.STATE_HISTORY)
         overwrite_partitions(
             snapshot_columns(snapshots_for(history, history.select("date").distinct(), geo,
-                                           window)), snapshot_path, ["date"])
+                                           window)), snapshot_path, ["date"],
+            cluster_by=["state"])
 
     def handle(landing: FeedLanding, landed: LandedBatch) -> None:
         if not landed.report_dates:
@@ -270,14 +275,14 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
         _merge_dates(spark, base, merged, landing, landed)
         county = read_partitioned(spark, merged, MERGED_COUNTY) \
             .where(F.col("report_date").isin(landed.report_dates))
-        overwrite_partitions(rollup_state_daily(county), history_path, ["date"])
+        overwrite_partitions(rollup_state_daily(county), history_path, ["date"], cluster_by=["state"])
         history = read_partitioned(spark, history_path, schemas.STATE_HISTORY)
         ranked = ranked_dates(history.select("date"))
         touched = ranked.where(F.col("date").isin(landed.report_dates)).select(
             F.explode(F.sequence("rank", F.col("rank") + (window - 1))).alias("rank"))
         affected = ranked.join(touched.distinct(), "rank").select("date")
         overwrite_partitions(snapshot_columns(snapshots_for(history, affected, geo, window)),
-                             snapshot_path, ["date"])
+                             snapshot_path, ["date"], cluster_by=["state"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_partitioned(spark, snapshot_path, schemas.STATE_SNAPSHOT)
