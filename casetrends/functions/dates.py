@@ -22,8 +22,7 @@ def report_date_of(text: Column) -> Column:
     milliseconds); only the leading day matters.  Anything else gives NULL.
     """
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
 
 
 def hours_after_day_end(ts: Column, day: Column) -> Column:

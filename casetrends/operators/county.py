@@ -10,8 +10,13 @@ from casetrends.functions.dates import report_date_of
 from casetrends.functions.indices import per_thousand
 from casetrends.operators.windows import trailing_dates
 
-_CARRIED = ["country_code", "fips", "county", "state", "combined_name", "population",
-            "confirmed", "deaths"]
+# Columns carried by the current-row pick, in tie-break order after the
+# landing time and the two new counts.  Jobs may carry a prefix of this list:
+# two rows equal on the carried prefix give identical output either way, so
+# the pick never depends on how many columns are carried.
+CARRY_ORDER = ["state", "population", "confirmed", "deaths", "country_code", "fips", "county",
+               "combined_name"]
+HISTORY_CARRY = ["state", "population", "confirmed", "deaths"]
 
 
 def with_report_date(reports: DataFrame) -> DataFrame:
@@ -20,7 +25,7 @@ def with_report_date(reports: DataFrame) -> DataFrame:
             .where(F.col("uid").isNotNull() & F.col("report_date").isNotNull()))
 
 
-def county_current(reports: DataFrame) -> DataFrame:
+def county_current(reports: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One current row per (uid, report_date) from landed county records.
 
     The row that landed last wins; among rows landed at the same instant the
@@ -29,15 +34,23 @@ def county_current(reports: DataFrame) -> DataFrame:
     ``max`` over a struct ordered by those keys, so each map task reduces its
     copies of a key before the shuffle: a replayed day or a hot county costs
     one row per task, not one row per copy.
+
+    ``carry`` keeps only a prefix of ``CARRY_ORDER`` (default: all columns),
+    so jobs that need few columns scan and shuffle only those.
     """
+    carried = CARRY_ORDER if carry is None else carry
+    if carried != CARRY_ORDER[:len(carried)]:
+        raise ValueError(f"carry must be a prefix of {CARRY_ORDER}")
     keyed = with_report_date(reports)
     best = F.max(F.struct(
         F.col("ingested_at"), F.col("confirmed_daily"), F.col("deaths_daily"),
-        *[F.col(c) for c in _CARRIED])).alias("best")
+        *[F.col(c) for c in carried])).alias("best")
     picked = keyed.groupBy("uid", "report_date").agg(best)
+    kept = set(carried) | {"ingested_at", "confirmed_daily", "deaths_daily"}
     return picked.select(*[F.col(f.name) if f.name in ("uid", "report_date")
                            else F.col(f"best.{f.name}").alias(f.name)
-                           for f in schemas.COUNTY_CURRENT.fields])
+                           for f in schemas.COUNTY_CURRENT.fields
+                           if f.name in ("uid", "report_date") or f.name in kept])
 
 
 def county_window_totals(current: DataFrame, as_of, window: int = 14,

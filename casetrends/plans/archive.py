@@ -40,12 +40,6 @@ def state_history_load(spark: SparkSession, data_dir: str, warehouse: str | None
     return read_partitioned(spark, path, schemas.STATE_HISTORY)
 
 
-def stored_history(spark: SparkSession, data_dir: str, warehouse: str | None = None
-                   ) -> DataFrame:
-    """The stored history table, loading it first so it reflects ``data_dir``."""
-    return state_history_load(spark, data_dir, warehouse)
-
-
 def geo_lookup_load(spark: SparkSession, data_dir: str, warehouse: str | None = None
                     ) -> DataFrame:
     """Load the area lookup: one row per trimmed state, failing on conflicting areas.

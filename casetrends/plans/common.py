@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetrends.operators.county import county_current
+from casetrends.operators.county import HISTORY_CARRY, county_current
 from casetrends.operators.geo import checked_lookup
 from casetrends.operators.history import rollup_state_daily
 from casetrends.session import apply_job_conf, warehouse_dir
@@ -13,15 +13,16 @@ from casetrends.sources.tables import read_county_reports, read_state_geo
 DEFAULT_AS_OF = "2021-04-04"
 
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current county rows of the landed archive."""
+def current_rows(spark: SparkSession, data_dir: str, carry: list[str] | None = None
+                 ) -> DataFrame:
+    """Current county rows of the landed archive (``carry``: see ``county_current``)."""
     apply_job_conf(spark)
-    return county_current(read_county_reports(spark, data_dir))
+    return county_current(read_county_reports(spark, data_dir), carry)
 
 
 def history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """State history rolled up from the current county rows, as one lazy plan."""
-    return rollup_state_daily(current_rows(spark, data_dir))
+    return rollup_state_daily(current_rows(spark, data_dir, HISTORY_CARRY))
 
 
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ keyed AS (
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY uid, report_date
             ORDER BY ingested_at DESC, confirmed_daily DESC NULLS LAST,
-                     deaths_daily DESC NULLS LAST, country_code DESC NULLS LAST,
-                     fips DESC NULLS LAST, county DESC NULLS LAST, state DESC NULLS LAST,
-                     combined_name DESC NULLS LAST, population DESC NULLS LAST,
-                     confirmed DESC NULLS LAST, deaths DESC NULLS LAST) AS rn
+                     deaths_daily DESC NULLS LAST, state DESC NULLS LAST,
+                     population DESC NULLS LAST, confirmed DESC NULLS LAST,
+                     deaths DESC NULLS LAST, country_code DESC NULLS LAST,
+                     fips DESC NULLS LAST, county DESC NULLS LAST,
+                     combined_name DESC NULLS LAST) AS rn
   FROM keyed WHERE uid IS NOT NULL AND report_date IS NOT NULL
 ), current_rows AS (
   SELECT uid, report_date, country_code, fips, county, state, combined_name, population,

@@ -9,7 +9,6 @@ from casetrends import schemas
 from casetrends.functions.dates import as_date
 from casetrends.functions.indices import finite_or_null, round_half_away
 from casetrends.operators import snapshot as snap
-from casetrends.plans.archive import stored_history
 from casetrends.plans.common import DEFAULT_AS_OF, history_rows, lookup, table_dir
 from casetrends.sinks.tables import create_if_absent, overwrite_partitions, read_partitioned
 
@@ -20,16 +19,25 @@ def _snapshot_table(spark: SparkSession, data_dir: str, warehouse: str | None) -
     return path
 
 
+def _history(spark: SparkSession, data_dir: str, history_table: str | None) -> DataFrame:
+    if history_table:
+        return read_partitioned(spark, history_table, schemas.STATE_HISTORY)
+    return history_rows(spark, data_dir)
+
+
 def state_snapshot_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                       warehouse: str | None = None) -> DataFrame:
+                       warehouse: str | None = None, history_table: str | None = None
+                       ) -> DataFrame:
     """Per state: 14-report totals and indices as of ``as_of``.
 
-    Loads the history table, computes the snapshot from it, replaces the
-    ``as_of`` partition of the snapshot table and returns that partition.
+    Reads the stored history table when ``history_table`` names one (the
+    daily pipeline: ``state_history_load`` first), else rolls the history up
+    from the archive in the same plan.  Replaces the ``as_of`` partition of
+    the snapshot table and returns that partition.
     """
     day = as_date(as_of)
     geo = lookup(spark, data_dir)
-    history = stored_history(spark, data_dir, warehouse)
+    history = _history(spark, data_dir, history_table)
     result = snap.state_snapshot(history, geo, day)
     path = _snapshot_table(spark, data_dir, warehouse)
     overwrite_partitions(result, path, ["date"], cluster_by=["state"])
@@ -50,12 +58,15 @@ def backfill_rows(spark: SparkSession, data_dir: str, first=None, last=None) ->
 
 
 def snapshot_backfill_job(spark: SparkSession, data_dir: str, first=None, last=None,
-                          warehouse: str | None = None) -> DataFrame:
+                          warehouse: str | None = None, history_table: str | None = None
+                          ) -> DataFrame:
     """Recompute the snapshot of every history date in [first, last] and store them.
 
-    Each date's partition is replaced, so a rerun changes nothing.
+    History comes from ``history_table`` when given, else from the archive
+    in the same plan.  Each date's partition is replaced, so a rerun changes
+    nothing.
     """
-    history = stored_history(spark, data_dir, warehouse)
+    history = _history(spark, data_dir, history_table)
     result = snap.snapshot_columns(
         snap.snapshot_backfill(history, lookup(spark, data_dir), first, last))
     path = _snapshot_table(spark, data_dir, warehouse)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casetrends import schemas
 from casetrends.functions.dates import hours_after_day_end
 from casetrends.operators import feed as feed_ops
+from casetrends.operators.county import HISTORY_CARRY
 from casetrends.operators.history import rollup_state_daily
 from casetrends.operators.snapshot import snapshot_columns, snapshots_for
 from casetrends.operators.windows import ranked_dates
@@ -250,18 +251,26 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
                          ) -> DataFrame:
     """Extend the state history from the stream and keep every affected snapshot current.
 
-    Per batch: merge live rows into the county table, rewrite the history
-    partitions of the touched dates, then recompute the snapshots of those
-    dates and of the ``window - 1`` history dates after each, which are the
-    only windows that can contain them.
+    First run: store the archive's current rows (only the columns the
+    history needs) by report date, the history and every snapshot.  Per
+    batch: for each touched report date, live rows replace archive rows of
+    the same county, the history partition is rewritten, and the snapshots
+    of that date and the ``window - 1`` history dates after it (the only
+    windows that contain it) are recomputed.
     """
     root = _root(spark, data_dir, "daily_refresh_stream", warehouse)
-    base, merged = _county_tables(spark, data_dir, root)
+    base = f"{root}/archive_current"
     history_path, snapshot_path = f"{root}/state_history", f"{root}/state_snapshot"
+    carried = ["uid", "report_date", "confirmed_daily", "deaths_daily",
+               *HISTORY_CARRY]
     geo = lookup(spark, data_dir)
+    if not _exists(spark, base):
+        overwrite_partitions(current_rows(spark, data_dir, HISTORY_CARRY), base,
+                             ["report_date"], cluster_by=["uid"])
+    archive = spark.read.parquet(base)
     if not _exists(spark, history_path):
-        overwrite_partitions(rollup_state_daily(read_partitioned(spark, merged, MERGED_COUNTY)),
-                             history_path, ["date"], cluster_by=["state"])
+        overwrite_partitions(rollup_state_daily(archive), history_path, ["date"],
+                             cluster_by=["state"])
     if not _exists(spark, snapshot_path):
         history = read_partitioned(spark, history_path, schemas.STATE_HISTORY)
         overwrite_partitions(
@@ -270,15 +279,17 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
             cluster_by=["state"])
 
     def handle(landing: FeedLanding, landed: LandedBatch) -> None:
-        if not landed.report_dates:
+        dates = landed.report_dates
+        if not dates:
             return
-        _merge_dates(spark, base, merged, landing, landed)
-        county = read_partitioned(spark, merged, MERGED_COUNTY) \
-            .where(F.col("report_date").isin(landed.report_dates))
-        overwrite_partitions(rollup_state_daily(county), history_path, ["date"], cluster_by=["state"])
+        live = _live(landing, landed).select(*carried)
+        kept = archive.where(F.col("report_date").isin(dates)).select(*carried) \
+            .join(live.select("uid", "report_date"), ["uid", "report_date"], "left_anti")
+        overwrite_partitions(rollup_state_daily(kept.unionByName(live)), history_path, ["date"],
+                             cluster_by=["state"])
         history = read_partitioned(spark, history_path, schemas.STATE_HISTORY)
         ranked = ranked_dates(history.select("date"))
-        touched = ranked.where(F.col("date").isin(landed.report_dates)).select(
+        touched = ranked.where(F.col("date").isin(dates)).select(
             F.explode(F.sequence("rank", F.col("rank") + (window - 1))).alias("rank"))
         affected = ranked.join(touched.distinct(), "rank").select("date")
         overwrite_partitions(snapshot_columns(snapshots_for(history, affected, geo, window)),
