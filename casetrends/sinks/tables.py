@@ -9,6 +9,7 @@ batch or loading a corrected day never double counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -32,17 +33,23 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType,
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          fmt: str = "parquet", options: dict[str, str] | None = None,
-                         cluster_by: list[str] | None = None) -> None:
+                         cluster_by: list[str] | None = None,
+                         buckets: int | None = None) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest.
 
-    With ``cluster_by``, rows are first range-partitioned on (partition
-    columns, cluster keys): each task then holds a contiguous slice and
-    writes files for only a few partition folders, while a large date is
-    still split across several tasks.
+    With ``cluster_by``, rows are first hash-partitioned on the partition
+    columns plus a bucket of the cluster keys, so each task writes whole
+    (date, bucket) groups: a small table gets one file per date, and a
+    large date is spread over ``buckets`` tasks (default: one per 16 cores
+    of the cluster).  Hashing needs no sampling pass over the input.
     """
     if cluster_by is not None:
         slices = df.sparkSession.sparkContext.defaultParallelism
-        df = df.repartitionByRange(slices, *partition_by, *cluster_by)
+        count = buckets or max(1, slices // 16)
+        keys = [F.col(c) for c in partition_by]
+        if cluster_by and count > 1:
+            keys.append(F.pmod(F.xxhash64(*cluster_by), F.lit(count)))
+        df = df.repartition(slices, *keys)
     writer = (df.write.mode("overwrite").format(fmt)
               .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
     for key, value in (options or {}).items():
