@@ -28,9 +28,12 @@ def read_county_csv(spark: SparkSession, path: str) -> DataFrame:
     """A county CSV archive written by ``write_county_csv``.
 
     Columns are bound by header name, not position, so an extra row-number
-    column in old files is ignored; text keeps its surrounding spaces.
+    column in old files is ignored; text keeps its surrounding spaces, and
+    quoted fields may hold line breaks (files are read whole, which suits
+    the bounded per-date files the archive writer produces).
     """
-    raw = (spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+    raw = (spark.read.option("header", "true").option("multiLine", "true")
+           .option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false").option("nullValue", None)
            .option("emptyValue", "").option("enforceSchema", "false")
            .option("mode", "FAILFAST").csv(path))
