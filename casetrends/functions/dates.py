@@ -25,6 +25,21 @@ def report_date_of(text: Column) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
 
 
+def report_text_between(text: Column, first=None, last=None) -> Column:
+    """A filter on raw date text that keeps every row whose report date is in [first, last].
+
+    Valid text starts with the ISO day, so a day range is a string range:
+    ``text >= first`` and ``text < last + 1 day``.  Parquet can push this
+    into the scan; the exact report-date test still runs afterwards.
+    """
+    cond = text.isNotNull()
+    if first is not None:
+        cond = cond & (text >= F.lit(as_date(first).isoformat()))
+    if last is not None:
+        cond = cond & (text < F.lit((as_date(last) + dt.timedelta(days=1)).isoformat()))
+    return cond
+
+
 def hours_after_day_end(ts: Column, day: Column) -> Column:
     """Hours from UTC midnight ending ``day`` to the instant ``ts``, as a double."""
     day_end = (F.unix_date(day).cast("bigint") + 1) * F.lit(MICROS_PER_DAY)

@@ -53,15 +53,27 @@ def county_current(reports: DataFrame, carry: list[str] | None = None) -> DataFr
                            if f.name in ("uid", "report_date") or f.name in kept])
 
 
+def report_dates(reports: DataFrame) -> DataFrame:
+    """Distinct report dates of the current rows, as column ``date``.
+
+    Every usable landed row has a current row on its date, so the dates come
+    from a two-column scan and a partial distinct, without deduplicating.
+    """
+    return with_report_date(reports.select("uid", "date")).select(
+        F.col("report_date").alias("date")).distinct()
+
+
 def county_window_totals(current: DataFrame, as_of, window: int = 14,
-                         scale: int = 1000) -> DataFrame:
+                         scale: int = 1000, dates: DataFrame | None = None) -> DataFrame:
     """Per county: new cases and deaths over the trailing ``window`` report dates.
 
     The window is ``as_of`` plus the ``window - 1`` latest report dates
     before it that any county reported, so gaps reach further back.  State
     and population come from the county's row on its latest window date.
     """
-    members = trailing_dates(current.select(F.col("report_date").alias("date")), as_of, window)
+    if dates is None:
+        dates = current.select(F.col("report_date").alias("date"))
+    members = trailing_dates(dates, as_of, window)
     rows = current.join(members.withColumnRenamed("date", "report_date"), "report_date",
                         "left_semi")
     latest = F.max_by(F.struct("state", "population", "county"), "report_date")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from casetrends.operators.windows import ranked_dates
 
 
-def report_calendar(current: DataFrame) -> DataFrame:
-    """(date, rank) of every report date."""
-    return ranked_dates(current.select(F.col("report_date").alias("date")))
+def report_calendar(dates: DataFrame) -> DataFrame:
+    """(date, rank) of every report date; ``dates`` has a ``date`` column."""
+    return ranked_dates(dates.select("date"))
 
 
 def county_spans(current: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def county_spans(current: DataFrame, calendar: DataFrame) -> DataFrame:
     return spans.join(first, "first_date").join(last, "last_date")
 
 
-def expanded_spans(current: DataFrame) -> DataFrame:
+def expanded_spans(current: DataFrame, dates: DataFrame) -> DataFrame:
     """(uid, report_date) for every report date between a county's first and last."""
-    calendar = report_calendar(current)
+    calendar = report_calendar(dates)
     spans = county_spans(current, calendar)
     ranks = spans.select("uid", F.explode(F.sequence("first_rank", "last_rank")).alias("rank"))
     return ranks.join(calendar, "rank").select("uid", F.col("date").alias("report_date"))

@@ -38,10 +38,16 @@ def window_map(data_dates: DataFrame, snapshot_dates: DataFrame, window: int = 1
 
 
 def trailing_dates(data_dates: DataFrame, as_of, window: int = 14) -> DataFrame:
-    """Member dates of the window ending at one date ``as_of``."""
+    """Member dates of the window ending at one date ``as_of``.
+
+    ``as_of`` itself plus the ``window - 1`` latest data dates before it: a
+    top-k over the distinct dates, no join.
+    """
+    day = as_date(as_of)
     spark = data_dates.sparkSession
-    snap = spark.range(1).select(F.lit(as_date(as_of)).alias("date"))
-    return window_map(data_dates, snap, window).select("date")
+    before = (data_dates.select("date").where(F.col("date") < F.lit(day)).distinct()
+              .orderBy(F.col("date").desc()).limit(window - 1))
+    return before.unionByName(spark.range(1).select(F.lit(day).alias("date")))
 
 
 def trailing_rows_map(data_dates: DataFrame, rows: int) -> DataFrame:

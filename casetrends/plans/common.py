@@ -3,26 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casetrends.operators.county import HISTORY_CARRY, county_current
+from casetrends.functions.dates import as_date, report_text_between
+
+from casetrends.operators.county import HISTORY_CARRY, county_current, report_dates
 from casetrends.operators.geo import checked_lookup
 from casetrends.operators.history import rollup_state_daily
-from casetrends.session import apply_job_conf, warehouse_dir
+from casetrends.session import apply_job_conf, ensure_checkpoint_dir, warehouse_dir
 from casetrends.sources.tables import read_county_reports, read_state_geo
 
 DEFAULT_AS_OF = "2021-04-04"
 
 
-def current_rows(spark: SparkSession, data_dir: str, carry: list[str] | None = None
-                 ) -> DataFrame:
-    """Current county rows of the landed archive (``carry``: see ``county_current``)."""
+def current_rows(spark: SparkSession, data_dir: str, carry: list[str] | None = None,
+                 first=None, last=None) -> DataFrame:
+    """Current county rows of the landed archive (``carry``: see ``county_current``).
+
+    ``first``/``last`` restrict report dates before the deduplication (all
+    versions of a county-day share its date), as a filter the scan can push.
+    """
     apply_job_conf(spark)
-    return county_current(read_county_reports(spark, data_dir), carry)
+    reports = read_county_reports(spark, data_dir)
+    if first is not None or last is not None:
+        reports = reports.where(report_text_between(F.col("date"), first, last))
+    rows = county_current(reports, carry)
+    if first is not None:
+        rows = rows.where(F.col("report_date") >= F.lit(as_date(first)))
+    if last is not None:
+        rows = rows.where(F.col("report_date") <= F.lit(as_date(last)))
+    return rows
 
 
 def history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State history rolled up from the current county rows, as one lazy plan."""
-    return rollup_state_daily(current_rows(spark, data_dir, HISTORY_CARRY))
+    """State history rolled up from the current county rows, checkpointed.
+
+    The history has one row per (date, state), bounded by the calendar and
+    the states, and most jobs read it twice (its dates, then its rows).  A
+    reliable checkpoint in the shared folder computes it once and cuts the
+    lineage back to the archive.
+    """
+    ensure_checkpoint_dir(spark)
+    return rollup_state_daily(current_rows(spark, data_dir, HISTORY_CARRY)).checkpoint(eager=True)
+
+
+def archive_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct report dates of the current county rows (column ``date``)."""
+    return report_dates(read_county_reports(spark, data_dir))
 
 
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:

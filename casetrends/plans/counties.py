@@ -9,12 +9,13 @@ from casetrends import schemas
 from casetrends.functions.dates import hours_after_day_end, report_date_of
 from casetrends.functions.indices import safe_ratio
 from casetrends.operators import county as county_ops
+from casetrends.operators.county import HISTORY_CARRY
 from casetrends.operators.ranking import positions
 from casetrends.operators.series import (county_spans, expanded_spans, previous_row,
                                          report_calendar)
 from casetrends.operators.snapshot import state_snapshot
-from casetrends.plans.common import (DEFAULT_AS_OF, current_rows, history_rows, lookup,
-                                     table_dir)
+from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, current_rows, history_rows,
+                                     lookup, table_dir)
 from casetrends.sinks.tables import overwrite_table, read_partitioned
 from casetrends.sources.tables import read_county_reports
 
@@ -24,7 +25,8 @@ WINDOW_COLUMNS = ["uid", "state", "population", "confirmed_daily", "deaths_daily
 
 def window_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """County window totals with the county name, for the jobs built on them."""
-    return county_ops.county_window_totals(current_rows(spark, data_dir), as_of)
+    return county_ops.county_window_totals(current_rows(spark, data_dir), as_of,
+                                           dates=archive_dates(spark, data_dir))
 
 
 def county_window_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
@@ -76,8 +78,8 @@ def hotspot_counties(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def county_reporting_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last report per county and the report dates it missed between them."""
-    current = current_rows(spark, data_dir)
-    spans = county_spans(current, report_calendar(current))
+    current = current_rows(spark, data_dir, [])
+    spans = county_spans(current, report_calendar(archive_dates(spark, data_dir)))
     return spans.select(
         "uid", "first_date", "last_date", F.col("dates_reported").cast("bigint"),
         (F.col("last_rank") - F.col("first_rank") + 1 - F.col("dates_reported"))
@@ -86,16 +88,16 @@ def county_reporting_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (county, report date) missed between the county's first and last report."""
-    current = current_rows(spark, data_dir)
-    expected = expanded_spans(current)
+    current = current_rows(spark, data_dir, [])
+    expected = expanded_spans(current, archive_dates(spark, data_dir))
     return expected.join(current.select("uid", "report_date"), ["uid", "report_date"],
                          "left_anti").select("uid", F.col("report_date").alias("missing_date"))
 
 
 def county_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular county-by-report-date series; missing dates carry cumulative counts."""
-    current = current_rows(spark, data_dir)
-    expected = expanded_spans(current)
+    current = current_rows(spark, data_dir, ["state", "population", "confirmed", "deaths"])
+    expected = expanded_spans(current, archive_dates(spark, data_dir))
     present = current.select("uid", "report_date",
                              F.struct("confirmed", "deaths").alias("cum"),
                              "confirmed_daily", "deaths_daily")
@@ -116,7 +118,7 @@ def county_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_zero_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's longest run of consecutive reports with zero new cases."""
-    current = current_rows(spark, data_dir).select("uid", "report_date", "confirmed_daily")
+    current = current_rows(spark, data_dir, []).select("uid", "report_date", "confirmed_daily")
     zero = F.coalesce(F.col("confirmed_daily") == 0, F.lit(False))
     w = Window.partitionBy("uid").orderBy("report_date") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -140,8 +142,8 @@ def county_trend_slopes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     from casetrends.operators.windows import trailing_dates
     from casetrends.functions.dates import as_date
 
-    current = current_rows(spark, data_dir)
-    members = trailing_dates(current.select(F.col("report_date").alias("date")), as_of, window)
+    current = current_rows(spark, data_dir, ["state"])
+    members = trailing_dates(archive_dates(spark, data_dir), as_of, window)
     points = (current.join(members.withColumnRenamed("date", "report_date"), "report_date",
                            "left_semi")
               .where(F.col("confirmed_daily").isNotNull())
@@ -157,7 +159,7 @@ def county_trend_slopes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def cumulative_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports whose cumulative counts differ from the previous report plus new counts."""
-    rows = previous_row(current_rows(spark, data_dir), ["confirmed", "deaths"])
+    rows = previous_row(current_rows(spark, data_dir, HISTORY_CARRY), ["confirmed", "deaths"])
     exp_c = F.col("prev_confirmed") + F.col("confirmed_daily")
     exp_d = F.col("prev_deaths") + F.col("deaths_daily")
     out = rows.where(F.col("prev_date").isNotNull()).select(
@@ -172,7 +174,7 @@ def cumulative_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: how many new counts were negative and their total."""
-    rows = current_rows(spark, data_dir).where(F.col("state").isNotNull())
+    rows = current_rows(spark, data_dir, ["state"]).where(F.col("state").isNotNull())
     cneg = F.col("confirmed_daily") < 0
     dneg = F.col("deaths_daily") < 0
     return rows.groupBy("state").agg(
@@ -186,7 +188,7 @@ def negative_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_population_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counties reporting at least two different populations."""
-    rows = current_rows(spark, data_dir)
+    rows = current_rows(spark, data_dir, ["state", "population"])
     stats = rows.groupBy("uid").agg(
         F.min("population").alias("min_population"), F.max("population").alias("max_population"),
         F.count_distinct("population").alias("values"),
@@ -196,7 +198,7 @@ def county_population_consistency(spark: SparkSession, data_dir: str) -> DataFra
 
 def late_arrivals(spark: SparkSession, data_dir: str, late_hours: float = 48.0) -> DataFrame:
     """Per state: current rows that landed more than 48 hours after their day ended."""
-    rows = current_rows(spark, data_dir).where(F.col("state").isNotNull()) \
+    rows = current_rows(spark, data_dir, ["state"]).where(F.col("state").isNotNull()) \
         .withColumn("delay", hours_after_day_end(F.col("ingested_at"), F.col("report_date")))
     stats = rows.groupBy("state").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -210,7 +212,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_hours: float = 48.0)
 def data_dump_days(spark: SparkSession, data_dir: str, factor: float = 10.0,
                    min_cases: int = 50, history: int = 14, min_values: int = 7) -> DataFrame:
     """Reports whose new cases jump far above the county's recent mean (backlog dumps)."""
-    rows = current_rows(spark, data_dir)
+    rows = current_rows(spark, data_dir, ["state"])
     w = Window.partitionBy("uid").orderBy("report_date").rowsBetween(-history, -1)
     scored = rows.withColumn("baseline_n", F.count("confirmed_daily").over(w)) \
         .withColumn("baseline", F.avg(F.col("confirmed_daily").cast("double")).over(w))
@@ -279,7 +281,7 @@ def approx_heavy_counties(spark: SparkSession, data_dir: str, share: float = 0.0
     One aggregation pass: per-county sums are combined in each task before
     the shuffle, and the grand total is a one-row aggregate joined back.
     """
-    rows = current_rows(spark, data_dir).select(
+    rows = current_rows(spark, data_dir, []).select(
         "uid", F.greatest(F.coalesce("confirmed_daily", F.lit(0)), F.lit(0)).alias("c"))
     per = rows.groupBy("uid").agg(F.sum("c").cast("bigint").alias("cases"))
     total = per.agg(F.sum("cases").alias("total")).withColumn("one", F.lit(1))
@@ -294,7 +296,7 @@ def county_sample(spark: SparkSession, data_dir: str, fraction: float = 0.05,
     A county is chosen when a hash of (seed, uid) falls below ``fraction``,
     so the choice never changes as data is added.
     """
-    rows = current_rows(spark, data_dir).where(F.col("state").isNotNull())
+    rows = current_rows(spark, data_dir, ["state", "population"]).where(F.col("state").isNotNull())
     u = F.xxhash64(F.lit(seed), F.col("uid")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") \
         / F.lit(float(2 ** 63))
     return rows.where(u < fraction).select("uid", "report_date", "state", "population",
@@ -310,7 +312,7 @@ def county_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("ingested_at").alias("last_ingested_at"),
         F.min(F.struct("ingested_at", "confirmed_daily")).alias("first"))
     revised = versions.where(F.col("versions") >= 2)
-    current = current_rows(spark, data_dir).select(
+    current = current_rows(spark, data_dir, []).select(
         "uid", "report_date", F.col("confirmed_daily").alias("current_confirmed_daily"))
     return revised.join(current, ["uid", "report_date"]).select(
         "uid", "report_date", "versions", "first_ingested_at", "last_ingested_at",
@@ -325,7 +327,7 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = landed.groupBy(*cols, "report_date").agg(F.count(F.lit(1)).alias("copies"))
     per_day = distinct.groupBy("report_date").agg(
         F.sum("copies").alias("landed_rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    current = current_rows(spark, data_dir).groupBy("report_date").agg(
+    current = current_rows(spark, data_dir, []).groupBy("report_date").agg(
         F.count(F.lit(1)).alias("current_rows"))
     return per_day.join(current, "report_date").select(
         "report_date", F.col("landed_rows").cast("bigint"), "distinct_rows", "current_rows",

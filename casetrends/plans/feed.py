@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrends import schemas
-from casetrends.functions.dates import as_date, day_spine, hours_after_day_end, report_date_of
+import datetime as dt
+
+from casetrends.functions.dates import (as_date, day_spine, hours_after_day_end, report_date_of,
+                                        report_text_between)
+from casetrends.operators.county import HISTORY_CARRY
 from casetrends.functions.messages import encode_records
 from casetrends.operators import feed as feed_ops
 from casetrends.operators.geo import trim_spaces
@@ -175,7 +179,7 @@ def state_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_coverage_vs_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting states without an area, lookup states without reports, flawed lookup rows."""
-    reporting = current_rows(spark, data_dir).where(F.col("state").isNotNull()) \
+    reporting = current_rows(spark, data_dir, ["state"]).where(F.col("state").isNotNull()) \
         .select("state").distinct()
     geo = read_state_geo(spark, data_dir)
     trimmed = geo.select(trim_spaces(F.col("state")).alias("state"), "area")
@@ -198,9 +202,9 @@ def missing_feed_days(spark: SparkSession, data_dir: str, today="2021-04-19", da
     """Expected report dates (today-18 to today-1) for which nothing has landed."""
     spine = day_spine(spark, today, days, "missing_date")
     lo, hi = as_date(today).toordinal() - days, as_date(today).toordinal() - 1
-    import datetime as dt
     lo_d, hi_d = dt.date.fromordinal(lo), dt.date.fromordinal(hi)
     archived = read_county_reports(spark, data_dir) \
+        .where(report_text_between(F.col("date"), lo_d, hi_d)) \
         .select(report_date_of(F.col("date")).alias("missing_date")) \
         .where(F.col("missing_date").between(lo_d, hi_d))
     messages = read_feed_messages(spark, data_dir).where(F.col("req_date").between(lo_d, hi_d))
@@ -244,10 +248,9 @@ def feed_backfill_publish(spark: SparkSession, data_dir: str, today="2021-04-05"
     publishing the same days again replaces them, leaving one message per page.
     """
     end = as_date(today)
-    import datetime as dt
     lo = end - dt.timedelta(days=days)
     hi = end - dt.timedelta(days=1)
-    rows = current_rows(spark, data_dir).where(F.col("report_date").between(lo, hi))
+    rows = current_rows(spark, data_dir, first=lo, last=hi)
     pages = publish_pages(rows)
     topic = pages.select(
         F.xxhash64("req_date", "page_no", "data").alias("msg_id"),
@@ -271,6 +274,6 @@ def adhoc_day_snapshot(spark: SparkSession, data_dir: str, day="2021-04-05") ->
         read_feed_messages(spark, data_dir).where(F.col("req_date") == d))
     records = feed_ops.current_records(msgs).withColumn("report_date", F.lit(d))
     batch = rollup_state_daily(records)
-    history = rollup_state_daily(current_rows(spark, data_dir)
-                                 .where(F.col("report_date") < F.lit(d)))
+    history = rollup_state_daily(
+        current_rows(spark, data_dir, HISTORY_CARRY, last=d - dt.timedelta(days=1)))
     return snapshot_columns(state_snapshot(history.unionByName(batch), lookup(spark, data_dir), d))

@@ -119,7 +119,7 @@ def county_trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 8, s
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    features, names = weekly_rate_features(current_rows(spark, data_dir))
+    features, names = weekly_rate_features(current_rows(spark, data_dir, ["state", "population"]))
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(features) \
         .select("uid", "features").cache()
     result = None
@@ -223,7 +223,7 @@ def county_anomaly_scores(spark: SparkSession, data_dir: str, history: int = 14,
     over the whole archive (a robust spread learned without labels).  The
     same is done for deaths; the score is the larger of the two.
     """
-    rows = current_rows(spark, data_dir).select("uid", "report_date", "state",
+    rows = current_rows(spark, data_dir, ["state"]).select("uid", "report_date", "state",
                                                 "confirmed_daily", "deaths_daily")
     w = Window.partitionBy("uid").orderBy("report_date").rowsBetween(-history, -1)
     scored = rows.withColumn("exp_c", _median(F.collect_list("confirmed_daily").over(w))) \

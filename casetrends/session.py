@@ -103,6 +103,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write to the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
 def warehouse_dir(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> str:
     """Folder for the tables derived from one input folder.
 
