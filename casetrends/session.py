@@ -26,9 +26,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "casetrends") -> SparkSession:
-    """A session with the settings the jobs expect; the web UI stays off."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
+                  app_name: str = "casetrends", driver_memory: str | None = None
+                  ) -> SparkSession:
+    """A session with the settings the jobs expect; the web UI stays off.
+
+    ``driver_memory`` only applies when this call starts the JVM; in local
+    mode it is also the executors' heap.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
+    builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
@@ -109,13 +117,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
+# Version of the table and checkpoint layout under the shared folder; tables
+# written with another layout are never read or overwritten.
+LAYOUT_VERSION = 2
+
+
 def warehouse_dir(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> str:
     """Folder for the tables derived from one input folder.
 
     Tables from different inputs never share a folder: the input path is
-    hashed into the name.
+    hashed into the name, under the current layout version.
     """
     if warehouse:
         return warehouse.rstrip("/")
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/casetrends/{tag}"
+    return f"{shared_dir(spark)}/casetrends/layout-{LAYOUT_VERSION}/{tag}"

@@ -202,17 +202,10 @@ def _merge_live(base: DataFrame, live: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(fresh.select(*cols))
 
 
-def _county_tables(spark: SparkSession, data_dir: str, root: str) -> tuple[str, str]:
-    """The archive's current rows and the merged county table, created on first run."""
-    base, merged = f"{root}/archive_current", f"{root}/county"
-    if not _exists(spark, base):
-        overwrite_partitions(current_rows(spark, data_dir), base, ["report_date"],
-                             cluster_by=["uid"])
-    if not _exists(spark, merged):
-        initial = read_partitioned(spark, base, schemas.COUNTY_CURRENT) \
-            .withColumn("msg_id", F.lit(None).cast("bigint"))
-        overwrite_partitions(initial, merged, ["report_date"], cluster_by=["uid"])
-    return base, merged
+def _archive_rows(spark: SparkSession, data_dir: str, dates: list, carry=None) -> DataFrame:
+    """Current archive rows of some report dates; the date range is pushed into the scan."""
+    return current_rows(spark, data_dir, carry, first=min(dates), last=max(dates)) \
+        .where(F.col("report_date").isin(dates))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -221,25 +214,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _merge_dates(spark: SparkSession, base: str, merged: str, landing: FeedLanding,
-                 landed: LandedBatch) -> None:
-    dates = landed.report_dates
-    archive = read_partitioned(spark, base, schemas.COUNTY_CURRENT) \
-        .where(F.col("report_date").isin(dates))
-    overwrite_partitions(_merge_live(archive, _live(landing, landed)), merged, ["report_date"],
-                         cluster_by=["uid"])
-
-
 def stream_county_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                          topic_dir: str | None = None, file_glob: str = TOPIC_FILES,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge live county rows into the current county table by (uid, report_date)."""
+    """Merge live county rows into the current county table by (uid, report_date).
+
+    The first run loads the archive's current rows.  Each batch rewrites the
+    report dates it touched: archive rows of those dates (read with the date
+    range pushed into the scan) with live rows replacing them by key.
+    """
     root = _root(spark, data_dir, "stream_county_upsert", warehouse)
-    base, merged = _county_tables(spark, data_dir, root)
+    merged = f"{root}/county"
+    if not _exists(spark, merged):
+        overwrite_partitions(current_rows(spark, data_dir)
+                             .withColumn("msg_id", F.lit(None).cast("bigint")),
+                             merged, ["report_date"], cluster_by=["uid"])
 
     def handle(landing: FeedLanding, landed: LandedBatch) -> None:
-        if landed.report_dates:
-            _merge_dates(spark, base, merged, landing, landed)
+        dates = landed.report_dates
+        if dates:
+            archive = _archive_rows(spark, data_dir, dates)
+            overwrite_partitions(_merge_live(archive, _live(landing, landed)), merged,
+                                 ["report_date"], cluster_by=["uid"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_partitioned(spark, merged, MERGED_COUNTY)
@@ -251,26 +247,21 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
                          ) -> DataFrame:
     """Extend the state history from the stream and keep every affected snapshot current.
 
-    First run: store the archive's current rows (only the columns the
-    history needs) by report date, the history and every snapshot.  Per
-    batch: for each touched report date, live rows replace archive rows of
-    the same county, the history partition is rewritten, and the snapshots
-    of that date and the ``window - 1`` history dates after it (the only
-    windows that contain it) are recomputed.
+    First run: store the history of the archive and every snapshot.  Per
+    batch: for each touched report date, the archive's rows of that date
+    (read with the date range pushed into the scan) meet the live rows,
+    which replace them by county; the history partition is rewritten, and
+    the snapshots of that date and the ``window - 1`` history dates after it
+    (the only windows that contain it) are recomputed.
     """
     root = _root(spark, data_dir, "daily_refresh_stream", warehouse)
-    base = f"{root}/archive_current"
     history_path, snapshot_path = f"{root}/state_history", f"{root}/state_snapshot"
     carried = ["uid", "report_date", "confirmed_daily", "deaths_daily",
                *HISTORY_CARRY]
     geo = lookup(spark, data_dir)
-    if not _exists(spark, base):
-        overwrite_partitions(current_rows(spark, data_dir, HISTORY_CARRY), base,
-                             ["report_date"], cluster_by=["uid"])
-    archive = spark.read.parquet(base)
     if not _exists(spark, history_path):
-        overwrite_partitions(rollup_state_daily(archive), history_path, ["date"],
-                             cluster_by=["state"])
+        overwrite_partitions(rollup_state_daily(current_rows(spark, data_dir, HISTORY_CARRY)),
+                             history_path, ["date"], cluster_by=["state"])
     if not _exists(spark, snapshot_path):
         history = read_partitioned(spark, history_path, schemas.STATE_HISTORY)
         overwrite_partitions(
@@ -283,7 +274,7 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
         if not dates:
             return
         live = _live(landing, landed).select(*carried)
-        kept = archive.where(F.col("report_date").isin(dates)).select(*carried) \
+        kept = _archive_rows(spark, data_dir, dates, HISTORY_CARRY).select(*carried) \
             .join(live.select("uid", "report_date"), ["uid", "report_date"], "left_anti")
         overwrite_partitions(rollup_state_daily(kept.unionByName(live)), history_path, ["date"],
                              cluster_by=["state"])
