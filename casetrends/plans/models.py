@@ -250,7 +250,8 @@ def county_anomaly_scores(spark: SparkSession, data_dir: str, history: int = 14,
 def county_reporting_delays(spark: SparkSession, data_dir: str, max_lag: int = 30) -> DataFrame:
     """Per report date and lag L (days after the day ended): new cases known by then.
 
-    Each landed version of a county report counts from the day it landed
+    Lag ``max_lag`` stands for the final count (every version, however
+    late).  Each landed version of a county report counts from the day it landed
     until the next version of the same report lands; contributions are kept
     as +/- deltas per (date, lag) and summed cumulatively, so no row is
     repeated per lag.
@@ -306,3 +307,23 @@ def nowcast_revisions(spark: SparkSession, data_dir: str, today="2021-04-05",
         F.col("known").cast("bigint").alias("reported_confirmed"), "completeness",
         F.when(F.col("completeness") > 0, F.col("known") / F.col("completeness"))
         .alias("nowcast_confirmed"))
+
+
+def reporting_delay_profile(spark: SparkSession, data_dir: str, today="2021-04-05",
+                            max_lag: int = 30) -> DataFrame:
+    """Share of a report date's final new cases known L days after the date ended.
+
+    Over mature dates (ended more than ``max_lag`` days before ``today``):
+    for each lag L, the summed counts known by then divided by the summed
+    final counts, and how many dates contributed.
+    """
+    day = as_date(today)
+    delays = county_reporting_delays(spark, data_dir, max_lag)
+    age = (F.datediff(F.lit(day), F.col("report_date")) - 1).cast("int")
+    final = delays.where((F.col("lag") == max_lag) & (age > max_lag)) \
+        .select("report_date", F.col("known").alias("final"))
+    return delays.join(final, "report_date").groupBy("lag").agg(
+        F.count(F.lit(1)).alias("dates"),
+        F.sum("known").cast("bigint").alias("known_confirmed"),
+        F.sum("final").cast("bigint").alias("final_confirmed"),
+        (F.sum("known") / F.sum("final")).alias("completeness")).orderBy("lag")

@@ -189,3 +189,28 @@ def test_similarity_and_lag_brute_force(spark, sf001):
         else:
             assert lags[s]["best_lag"] == best[0]
             assert lags[s]["best_corr"] == pytest.approx(best[1], abs=1e-9)
+
+
+def test_reporting_delays_brute_force(spark, sf001):
+    import os
+
+    import pandas as pd
+
+    raw = pd.read_parquet(os.path.join(sf001, "county_reports.parquet"))
+    raw = raw[raw.uid.notna() & raw.date.notna()]
+    raw["d"] = pd.to_datetime(raw.date.str[:10], format="%Y-%m-%d", errors="coerce")
+    raw = raw[raw.d.notna()]
+    ts = raw.ingested_at.dt.tz_convert("UTC").dt.tz_localize(None)
+    end = raw.d + pd.Timedelta(days=1)
+    raw["lag"] = ((ts - end) / pd.Timedelta(days=1)).apply(math.ceil).clip(lower=0)
+    raw["c"] = raw.confirmed_daily.fillna(0).astype("int64")
+    raw = raw.sort_values(["ingested_at", "c"])
+    got = {(r["report_date"], r["lag"]): r["known"]
+           for r in models.county_reporting_delays(spark, sf001).collect()}
+    # The last lag stands for the final count: every version, however late.
+    for lag in (0, 1, 3, 10, 29, 30):
+        landed = raw if lag == 30 else raw[raw.lag <= lag]
+        seen = landed.groupby(["uid", "d"]).tail(1)
+        want = seen.groupby("d").c.sum()
+        for day, value in want.items():
+            assert got[(day.date(), lag)] == value
