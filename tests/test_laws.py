@@ -214,3 +214,40 @@ def test_reporting_delays_brute_force(spark, sf001):
         want = seen.groupby("d").c.sum()
         for day, value in want.items():
             assert got[(day.date(), lag)] == value
+
+
+def test_reproduction_number_brute_force(spark, sf001):
+    weights = models.serial_interval_weights()
+    hist = {}
+    for r in history_rows(spark, sf001).collect():
+        hist.setdefault(r["state"], {})[r["date"].toordinal()] = max(r["confirmed_daily"], 0)
+    got = {(r["state"], r["date"].toordinal()): r
+           for r in models.reproduction_number(spark, sf001).collect()}
+    for state, series in list(hist.items())[:4]:
+        for day in sorted(series)[::37]:
+            lam = lambda t: sum(series.get(t - k, 0) * w for k, w in enumerate(weights, 1))
+            window = [t for t in range(day - 6, day + 1) if t in series]
+            cases = sum(series[t] for t in window)
+            infl = sum(lam(t) for t in window)
+            row = got[(state, day)]
+            assert row["infectiousness"] == pytest.approx(lam(day))
+            if infl > 0:
+                assert row["r_mean"] == pytest.approx((1 + cases) / (1 / 5 + infl))
+                assert row["r_lower"] <= row["r_mean"] <= row["r_upper"]
+            else:
+                assert row["r_mean"] is None
+
+
+def test_anomaly_expectations_are_trailing_medians(spark, sf001):
+    rows = {}
+    for r in current_rows(spark, sf001).collect():
+        rows.setdefault(r["uid"], []).append((r["report_date"], r["confirmed_daily"]))
+    got = {(r["uid"], r["report_date"]): r for r in models.county_anomaly_scores(spark, sf001)
+           .collect()}
+    assert len(got) == sum(len(v) for v in rows.values())
+    for uid, series in list(rows.items())[:5]:
+        series.sort()
+        for i in range(0, len(series), 23):
+            prev = [c for _, c in series[max(0, i - 14):i] if c is not None]
+            want = float(np.median(prev)) if prev else None
+            assert got[(uid, series[i][0])]["expected_confirmed"] == want
