@@ -45,9 +45,9 @@ def message_validation(spark: SparkSession, data_dir: str, warehouse: str | None
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every valid message, all versions kept, with the batch label."""
     records = feed_ops.message_records(checked(spark, data_dir))
-    label = F.first(F.when(F.col("position") == 0, F.col("report_date")), ignorenulls=True) \
-        .over(Window.partitionBy("msg_id"))
-    return records.withColumn("batch_label", label).select(
+    labels = records.where(F.col("position") == 0) \
+        .select("msg_id", F.col("report_date").alias("batch_label"))
+    return records.join(labels, "msg_id", "left").select(
         "msg_id", "position", "published_at", "req_date", "page_no", "batch_label",
         *feed_ops.RECORD_COLUMNS)
 
@@ -93,14 +93,16 @@ def message_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_feed_messages(spark, data_dir)
     msgs = checked(spark, data_dir)
     ok = msgs.where(F.col("status") == "ok")
-    order = ["published_at", "msg_id"]
-    page = Window.partitionBy("req_date", "page_no").orderBy(*order)
-    same = Window.partitionBy("req_date", "page_no", "data").orderBy(*order)
-    tagged = ok.select("req_date", F.row_number().over(page).alias("nth"),
-                       F.row_number().over(same).alias("nth_same"))
-    kinds = tagged.groupBy("req_date").agg(
-        F.count(F.when(F.col("nth_same") > 1, 1)).alias("replays"),
-        F.count(F.when((F.col("nth_same") == 1) & (F.col("nth") > 1), 1)).alias("corrections"))
+    # In publish order, a page's first message with a given payload is either
+    # the page's first message or a correction; every later one is a replay.
+    # So per page: replays = messages - payloads, corrections = payloads - 1.
+    # Aggregates combine in each task, so a page replayed many times never
+    # lands in one task.
+    pages = ok.groupBy("req_date", "page_no").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("data").alias("payloads"))
+    kinds = pages.groupBy("req_date").agg(
+        F.sum(F.col("n") - F.col("payloads")).alias("replays"),
+        F.sum(F.col("payloads") - 1).alias("corrections"))
     counts = raw.groupBy("req_date").agg(F.count(F.lit(1)).alias("delivered_rows"),
                                          F.count_distinct("msg_id").alias("messages"))
     out = counts.join(kinds, "req_date", "left")
