@@ -92,3 +92,38 @@ def test_county_upsert_and_daily_refresh(spark, sf001, topic, scratch):
     geo = checked_lookup(read_state_geo(spark, sf001))
     expected = snapshot_columns(snapshot_backfill(history, geo))
     assert rows(run(jobs.daily_refresh_stream, spark, sf001, topic, scratch)) == rows(expected)
+
+
+def test_failure_between_writes_is_repaired_by_the_next_run(spark, sf001, topic, scratch,
+                                                            monkeypatch):
+    """A batch that dies after writing history but before its snapshots is replayed."""
+    real = jobs.overwrite_partitions
+    state = {"armed": False, "failed": False}
+
+    def flaky(df, path, *args, **kwargs):
+        if path.endswith("/state_snapshot") and state["armed"] and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("simulated executor loss between the two writes")
+        return real(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "overwrite_partitions", flaky)
+    folder, _ = topic
+    first_run = {"n": 0}
+    real_run = jobs.run_feed_stream
+
+    def arm_then_run(*args, **kwargs):
+        first_run["n"] += 1
+        state["armed"] = first_run["n"] == 1
+        return real_run(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "run_feed_stream", arm_then_run)
+    with pytest.raises(Exception):
+        jobs.daily_refresh_stream(spark, sf001, warehouse=scratch, topic_dir=folder,
+                                  file_glob="*.parquet", max_files_per_trigger=2)
+    assert state["failed"]
+    result = jobs.daily_refresh_stream(spark, sf001, warehouse=scratch, topic_dir=folder,
+                                       file_glob="*.parquet", max_files_per_trigger=2)
+    current = county_current(read_county_reports(spark, sf001))
+    history = rollup_state_daily(jobs._merge_live(current, live(spark, topic)))
+    geo = checked_lookup(read_state_geo(spark, sf001))
+    assert rows(result) == rows(snapshot_columns(snapshot_backfill(history, geo)))
