@@ -16,7 +16,7 @@ from casetrends.operators.series import (county_spans, expanded_spans, previous_
 from casetrends.operators.snapshot import state_snapshot
 from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, current_rows, history_rows,
                                      lookup, table_dir)
-from casetrends.sinks.tables import overwrite_table, read_partitioned
+from casetrends.sinks.tables import overwrite_table
 from casetrends.sources.tables import read_county_reports
 
 WINDOW_COLUMNS = ["uid", "state", "population", "confirmed_daily", "deaths_daily",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from casetrends.functions.dates import hours_after_day_end, utc_hour
 from casetrends.functions.indices import safe_ratio
-from casetrends.operators import feed as feed_ops
 from casetrends.plans.feed import checked
 from casetrends.session import apply_job_conf
 from casetrends.sources.tables import read_feed_messages, read_fetch_attempts
