@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+# Column that tells real rows from the marker row of a rewritten date.
+PRESENT = "_present"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -67,3 +70,32 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
     """Read a table written by these helpers back with its declared schema."""
     df = spark.read.schema(schema).format(fmt).load(path)
     return df.select(*[f.name for f in schema.fields])
+
+
+def overwrite_dates(df: DataFrame, path: str, date_col: str, dates: list,
+                    cluster_by: list[str] | None = None) -> None:
+    """Rewrite the partitions of ``dates`` with the rows of ``df``.
+
+    Each rewritten date also gets one marker row (all other columns NULL,
+    ``_present`` false), so a date that has no rows left still has its
+    partition replaced instead of keeping its old rows.  ``dates`` is a small
+    list (one entry per touched date).  Read with ``read_present``.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn(PRESENT, F.lit(True))
+    date_type = df.schema[date_col].dataType
+    markers = spark.createDataFrame([(d,) for d in dates],
+                                    StructType([StructField(date_col, date_type, True)]))
+    for field in df.schema.fields:
+        if field.name != date_col:
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+    markers = markers.withColumn(PRESENT, F.lit(False)).select(*rows.columns)
+    overwrite_partitions(rows.unionByName(markers), path, [date_col], cluster_by=cluster_by)
+
+
+def read_present(spark: SparkSession, path: str, schema: StructType,
+                 fmt: str = "parquet") -> DataFrame:
+    """Read a table written with ``overwrite_dates``, without the marker rows."""
+    full = StructType(list(schema.fields) + [StructField(PRESENT, BooleanType(), True)])
+    df = spark.read.schema(full).format(fmt).load(path)
+    return df.where(F.coalesce(F.col(PRESENT), F.lit(True))).select(*schema.names)

@@ -23,7 +23,8 @@ from casetrends.operators.snapshot import snapshot_columns, snapshots_for
 from casetrends.operators.windows import ranked_dates
 from casetrends.plans.common import current_rows, lookup, table_dir
 from casetrends.session import apply_job_conf
-from casetrends.sinks.tables import create_if_absent, overwrite_partitions, read_partitioned
+from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
+                                     read_partitioned, read_present)
 from casetrends.sources.tables import stream_feed_messages
 from casetrends.streaming.landing import FeedLanding, LandedBatch
 
@@ -77,11 +78,12 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
         if not landed.report_dates and not landed.undated:
             return
         records = landing.current_records(landed.report_dates, landed.undated)
-        overwrite_partitions(records.select(*INGEST_COLUMNS), archive, ["report_date"],
-                             cluster_by=["uid"])
+        dates = landed.report_dates + ([None] if landed.undated else [])
+        overwrite_dates(records.select(*INGEST_COLUMNS), archive, "report_date", dates,
+                        cluster_by=["uid"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
-    return read_partitioned(spark, archive, schema)
+    return read_present(spark, archive, schema)
 
 
 def _type_of(name: str):
@@ -115,10 +117,10 @@ def stream_national_totals(spark: SparkSession, data_dir: str, warehouse: str |
             F.count(F.lit(1)).alias("counties"),
             F.coalesce(F.sum("confirmed_daily"), F.lit(0)).cast("bigint").alias("confirmed_daily"),
             F.coalesce(F.sum("deaths_daily"), F.lit(0)).cast("bigint").alias("deaths_daily"))
-        overwrite_partitions(totals, table, ["report_date"], cluster_by=[])
+        overwrite_dates(totals, table, "report_date", landed.report_dates, cluster_by=[])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
-    return read_partitioned(spark, table, NATIONAL).select(
+    return read_present(spark, table, NATIONAL).select(
         "report_date", "counties", "confirmed_daily", "deaths_daily")
 
 
@@ -133,11 +135,11 @@ def stream_state_daily_upsert(spark: SparkSession, data_dir: str, warehouse: str
     def handle(landing: FeedLanding, landed: LandedBatch) -> None:
         if not landed.report_dates:
             return
-        overwrite_partitions(rollup_state_daily(_live(landing, landed)), table, ["date"],
-                             cluster_by=["state"])
+        overwrite_dates(rollup_state_daily(_live(landing, landed)), table, "date",
+                        landed.report_dates, cluster_by=["state"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
-    return read_partitioned(spark, table, schemas.STATE_HISTORY)
+    return read_present(spark, table, schemas.STATE_HISTORY)
 
 
 QUARANTINE_COUNTS = schemas.struct(("reason", schemas.S), ("n", schemas.L),
@@ -234,11 +236,11 @@ def stream_county_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
         dates = landed.report_dates
         if dates:
             archive = _archive_rows(spark, data_dir, dates)
-            overwrite_partitions(_merge_live(archive, _live(landing, landed)), merged,
-                                 ["report_date"], cluster_by=["uid"])
+            overwrite_dates(_merge_live(archive, _live(landing, landed)), merged, "report_date",
+                            dates, cluster_by=["uid"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
-    return read_partitioned(spark, merged, MERGED_COUNTY)
+    return read_present(spark, merged, MERGED_COUNTY)
 
 
 def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -276,15 +278,17 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
         live = _live(landing, landed).select(*carried)
         kept = _archive_rows(spark, data_dir, dates, HISTORY_CARRY).select(*carried) \
             .join(live.select("uid", "report_date"), ["uid", "report_date"], "left_anti")
-        overwrite_partitions(rollup_state_daily(kept.unionByName(live)), history_path, ["date"],
-                             cluster_by=["state"])
-        history = read_partitioned(spark, history_path, schemas.STATE_HISTORY)
+        overwrite_dates(rollup_state_daily(kept.unionByName(live)), history_path, "date", dates,
+                        cluster_by=["state"])
+        history = read_present(spark, history_path, schemas.STATE_HISTORY)
         ranked = ranked_dates(history.select("date"))
         touched = ranked.where(F.col("date").isin(dates)).select(
             F.explode(F.sequence("rank", F.col("rank") + (window - 1))).alias("rank"))
         affected = ranked.join(touched.distinct(), "rank").select("date")
-        overwrite_partitions(snapshot_columns(snapshots_for(history, affected, geo, window)),
-                             snapshot_path, ["date"], cluster_by=["state"])
+        # Touched dates that lost every row have no rank; their snapshots go too.
+        rewritten = sorted({r["date"] for r in affected.collect()} | set(dates))
+        overwrite_dates(snapshot_columns(snapshots_for(history, affected, geo, window)),
+                        snapshot_path, "date", rewritten, cluster_by=["state"])
 
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
-    return read_partitioned(spark, snapshot_path, schemas.STATE_SNAPSHOT)
+    return read_present(spark, snapshot_path, schemas.STATE_SNAPSHOT)

@@ -97,7 +97,7 @@ def test_county_upsert_and_daily_refresh(spark, sf001, topic, scratch):
 def test_failure_between_writes_is_repaired_by_the_next_run(spark, sf001, topic, scratch,
                                                             monkeypatch):
     """A batch that dies after writing history but before its snapshots is replayed."""
-    real = jobs.overwrite_partitions
+    real = jobs.overwrite_dates
     state = {"armed": False, "failed": False}
 
     def flaky(df, path, *args, **kwargs):
@@ -106,7 +106,7 @@ def test_failure_between_writes_is_repaired_by_the_next_run(spark, sf001, topic,
             raise RuntimeError("simulated executor loss between the two writes")
         return real(df, path, *args, **kwargs)
 
-    monkeypatch.setattr(jobs, "overwrite_partitions", flaky)
+    monkeypatch.setattr(jobs, "overwrite_dates", flaky)
     folder, _ = topic
     first_run = {"n": 0}
     real_run = jobs.run_feed_stream
@@ -127,3 +127,50 @@ def test_failure_between_writes_is_repaired_by_the_next_run(spark, sf001, topic,
     history = rollup_state_daily(jobs._merge_live(current, live(spark, topic)))
     geo = checked_lookup(read_state_geo(spark, sf001))
     assert rows(result) == rows(snapshot_columns(snapshot_backfill(history, geo)))
+
+
+def made_up_message(msg_id, published, req_date, page_no, records):
+    """A made-up feed message: base64 of a JSON array of county records."""
+    import base64
+    import json
+
+    data = base64.b64encode(json.dumps(records).encode("utf-8")).decode("ascii")
+    return {"msg_id": msg_id, "published_at": pd.Timestamp(published, tz="UTC"),
+            "req_date": pd.Timestamp(req_date).date(), "page_no": page_no, "data": data}
+
+
+def test_a_date_emptied_by_a_correction_disappears(spark, sf001, scratch, tmp_path):
+    """Version 2 of a page moves its only records from 2021-04-10 to 2021-04-11."""
+    import datetime as dt
+
+    def rec(uid, day, cases):
+        return {"uid": uid, "state": "Made Up", "county": f"C{uid}", "population": 100,
+                "date": f"{day}T00:00:00.000Z", "confirmed": 5, "deaths": 0,
+                "confirmed_daily": cases, "deaths_daily": 0}
+
+    first = [made_up_message(1, "2021-04-11 06:00", "2021-04-10", 0,
+                             [rec(7, "2021-04-10", 3), rec(8, "2021-04-10", 4)])]
+    second = [made_up_message(2, "2021-04-12 06:00", "2021-04-10", 0,
+                              [rec(7, "2021-04-11", 3), rec(8, "2021-04-11", 4)])]
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    as_us = {"published_at": "datetime64[us, UTC]", "page_no": "int32"}
+    pd.DataFrame(first).astype(as_us).to_parquet(folder / "a.parquet", index=False)
+    kw = dict(warehouse=scratch, topic_dir=str(folder), file_glob="*.parquet")
+    dates = lambda df, col: {r[col] for r in df.collect()}
+    assert dates(jobs.stream_national_totals(spark, sf001, **kw), "report_date") == \
+        {dt.date(2021, 4, 10)}
+    assert dates(jobs.stream_state_daily_upsert(spark, sf001, **kw), "date") == \
+        {dt.date(2021, 4, 10)}
+    assert dt.date(2021, 4, 10) in dates(jobs.feed_stream_ingest(spark, sf001, **kw),
+                                         "report_date")
+    pd.DataFrame(second).astype(as_us).to_parquet(folder / "b.parquet", index=False)
+    assert dates(jobs.stream_national_totals(spark, sf001, **kw), "report_date") == \
+        {dt.date(2021, 4, 11)}
+    assert dates(jobs.stream_state_daily_upsert(spark, sf001, **kw), "date") == \
+        {dt.date(2021, 4, 11)}
+    assert dates(jobs.feed_stream_ingest(spark, sf001, **kw), "report_date") == \
+        {dt.date(2021, 4, 11)}
+    merged = jobs.stream_county_upsert(spark, sf001, **kw)
+    assert merged.where("uid IN (7, 8)").select("report_date").distinct().collect()[0][0] == \
+        dt.date(2021, 4, 11)
