@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from casetrends import schemas
 from casetrends.functions.dates import as_date
 from casetrends.operators.geo import LookupConflict, clean_lookup, conflicting_states
-from casetrends.plans.common import current_rows, history_rows, table_dir
-from casetrends.sinks.tables import (create_if_absent, overwrite_partitions, overwrite_table,
-                                     read_partitioned)
+from casetrends.plans.common import archive_dates, current_rows, history_rows, table_dir
+from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
+                                     overwrite_table, read_partitioned, read_present)
 from casetrends.sources.files import read_county_csv
 from casetrends.sources.tables import read_state_geo
 
@@ -22,10 +22,16 @@ def county_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_state_history(spark: SparkSession, data_dir: str, warehouse: str | None = None
                        ) -> str:
-    """Write the state history table, replacing each written date; returns its folder."""
+    """Write the state history table, replacing each report date's partition; returns its folder.
+
+    Every report date of the archive is rewritten, including dates left
+    without any state row, so a rerun after new rows land never keeps a
+    stale date.
+    """
     path = table_dir(spark, data_dir, "state_history", warehouse)
     create_if_absent(spark, path, schemas.STATE_HISTORY, ["date"])
-    overwrite_partitions(history_rows(spark, data_dir), path, ["date"], cluster_by=["state"])
+    dates = [r["date"] for r in archive_dates(spark, data_dir).collect()]
+    overwrite_dates(history_rows(spark, data_dir), path, "date", dates, cluster_by=["state"])
     return path
 
 
@@ -37,7 +43,7 @@ def state_history_load(spark: SparkSession, data_dir: str, warehouse: str | None
     partitions, so the table never holds a date twice.
     """
     path = load_state_history(spark, data_dir, warehouse)
-    return read_partitioned(spark, path, schemas.STATE_HISTORY)
+    return read_present(spark, path, schemas.STATE_HISTORY)
 
 
 def geo_lookup_load(spark: SparkSession, data_dir: str, warehouse: str | None = None

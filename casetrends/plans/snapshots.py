@@ -9,8 +9,10 @@ from casetrends import schemas
 from casetrends.functions.dates import as_date
 from casetrends.functions.indices import finite_or_null, round_half_away
 from casetrends.operators import snapshot as snap
-from casetrends.plans.common import DEFAULT_AS_OF, history_rows, lookup, table_dir
-from casetrends.sinks.tables import create_if_absent, overwrite_partitions, read_partitioned
+from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, history_rows, lookup,
+                                     table_dir)
+from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
+                                     read_partitioned, read_present)
 
 
 def _snapshot_table(spark: SparkSession, data_dir: str, warehouse: str | None) -> str:
@@ -21,7 +23,7 @@ def _snapshot_table(spark: SparkSession, data_dir: str, warehouse: str | None) -
 
 def _history(spark: SparkSession, data_dir: str, history_table: str | None) -> DataFrame:
     if history_table:
-        return read_partitioned(spark, history_table, schemas.STATE_HISTORY)
+        return read_present(spark, history_table, schemas.STATE_HISTORY)
     return history_rows(spark, data_dir)
 
 
@@ -40,8 +42,8 @@ def state_snapshot_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     history = _history(spark, data_dir, history_table)
     result = snap.state_snapshot(history, geo, day)
     path = _snapshot_table(spark, data_dir, warehouse)
-    overwrite_partitions(result, path, ["date"], cluster_by=["state"])
-    return read_partitioned(spark, path, schemas.STATE_SNAPSHOT).where(F.col("date") == day)
+    overwrite_dates(result, path, "date", [day], cluster_by=["state"])
+    return read_present(spark, path, schemas.STATE_SNAPSHOT).where(F.col("date") == day)
 
 
 def state_snapshot_query(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
@@ -70,8 +72,16 @@ def snapshot_backfill_job(spark: SparkSession, data_dir: str, first=None, last=N
     result = snap.snapshot_columns(
         snap.snapshot_backfill(history, lookup(spark, data_dir), first, last))
     path = _snapshot_table(spark, data_dir, warehouse)
-    overwrite_partitions(result, path, ["date"], cluster_by=["state"])
-    stored = read_partitioned(spark, path, schemas.STATE_SNAPSHOT)
+    # Every report date in the range is rewritten, so a date that lost its
+    # history rows loses its old snapshot too.
+    dates = archive_dates(spark, data_dir)
+    if first is not None:
+        dates = dates.where(F.col("date") >= as_date(first))
+    if last is not None:
+        dates = dates.where(F.col("date") <= as_date(last))
+    overwrite_dates(result, path, "date", [r["date"] for r in dates.collect()],
+                    cluster_by=["state"])
+    stored = read_present(spark, path, schemas.STATE_SNAPSHOT)
     if first is not None:
         stored = stored.where(F.col("date") >= as_date(first))
     if last is not None:

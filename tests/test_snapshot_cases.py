@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from casetrends import schemas
 from casetrends.operators.county import county_current
@@ -126,3 +127,29 @@ def test_backfill_matches_each_day(spark):
         one = state_snapshot(history, geo, day(d)).collect()
         assert sorted(map(tuple, one)) == sorted(tuple(r) for r in full if r.date == day(d))
     assert not [r for r in full if r.date == day(8)]
+
+
+def test_rerun_after_new_rows_drops_a_date_left_without_states(spark, scratch):
+    """A correction lands that blanks the state of every county on day 3."""
+    from casetrends.plans import archive, snapshots
+
+    base = reports(spark, days=range(1, 6))
+    folder = scratch + "/landing"
+    base.write.parquet(folder + "/county_reports.parquet")
+    spark.createDataFrame(LOOKUP, schemas.STATE_GEO).write.parquet(folder + "/state_geo.parquet")
+    warehouse = scratch + "/warehouse"
+    first = archive.state_history_load(spark, folder, warehouse=warehouse)
+    assert day(3) in {r["date"] for r in first.collect()}
+    snapshots.snapshot_backfill_job(spark, folder, warehouse=warehouse)
+
+    blank = [(r["uid"], 840, None, "c", None, None, r["population"], r["date"], None, None,
+              r["confirmed_daily"], r["deaths_daily"], dt.datetime(2021, 12, 1))
+             for r in base.where(F.col("date").startswith(day(3).isoformat())).collect()]
+    folder2 = scratch + "/landing2"
+    base.unionByName(spark.createDataFrame(blank, schemas.COUNTY_REPORTS)) \
+        .write.parquet(folder2 + "/county_reports.parquet")
+    spark.createDataFrame(LOOKUP, schemas.STATE_GEO).write.parquet(folder2 + "/state_geo.parquet")
+    again = archive.state_history_load(spark, folder2, warehouse=warehouse)
+    assert day(3) not in {r["date"] for r in again.collect()}
+    snaps = snapshots.snapshot_backfill_job(spark, folder2, warehouse=warehouse)
+    assert day(3) not in {r["date"] for r in snaps.collect()}
