@@ -153,3 +153,19 @@ def test_rerun_after_new_rows_drops_a_date_left_without_states(spark, scratch):
     assert day(3) not in {r["date"] for r in again.collect()}
     snaps = snapshots.snapshot_backfill_job(spark, folder2, warehouse=warehouse)
     assert day(3) not in {r["date"] for r in snaps.collect()}
+
+
+def test_distinct_population_option_gives_one_row_per_population(spark):
+    counties = reports(spark, population=lambda uid, d, p: 700 if uid == 1 and d == 15 else p)
+    history = rollup_state_daily(county_current(counties))
+    geo = checked_lookup(spark.createDataFrame(LOOKUP, schemas.STATE_GEO))
+    rows = state_snapshot(history, geo, day(15), population="distinct") \
+        .where("state = 'Alpha'").collect()
+    assert sorted(r["population"] for r in rows) == [1000, 1100]
+
+
+def test_untrimmed_lookup_keys_leave_padded_states_without_area(spark):
+    history = rollup_state_daily(county_current(reports(spark)))
+    geo = checked_lookup(spark.createDataFrame(LOOKUP, schemas.STATE_GEO), trim_keys=False)
+    out = {r["state"]: r for r in state_snapshot(history, geo, day(15)).collect()}
+    assert out["Isles"]["area"] is None and out["Alpha"]["area"] == 50
