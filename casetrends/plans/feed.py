@@ -31,13 +31,13 @@ def message_validation(spark: SparkSession, data_dir: str, warehouse: str | None
                        ) -> DataFrame:
     """Classify every distinct message as ok, empty or broken (with the reason).
 
-    Messages that are neither 'ok' nor 'empty' are written to a quarantine
-    folder with their status.
+    Every message that is not 'ok' is written to a quarantine folder with
+    its status, for monitoring and reprocessing.
     """
     out = checked(spark, data_dir).select("msg_id", "req_date", "page_no", "published_at",
                                           "deliveries", "status", "record_count", "data")
     path = table_dir(spark, data_dir, "message_quarantine", warehouse)
-    overwrite_table(out.where(~F.col("status").isin("ok", "empty")).drop("record_count"), path)
+    overwrite_table(out.where(F.col("status") != "ok").drop("record_count"), path)
     return out.drop("data")
 
 

@@ -251,3 +251,10 @@ def test_backfill_publish_is_idempotent(spark, sf001, scratch):
     assert first == again
     days = {r[0] for r in first}
     assert min(days) >= dt.date(2021, 3, 18) and max(days) <= dt.date(2021, 4, 4)
+
+
+def test_validation_quarantines_every_message_that_is_not_ok(spark, odd, msgs, scratch):
+    _, one = msgs
+    feed.message_validation(spark, odd, warehouse=scratch).count()
+    stored = spark.read.parquet(scratch + "/message_quarantine")
+    assert {r["msg_id"] for r in stored.collect()} == set(one[one.status != "ok"].msg_id)
