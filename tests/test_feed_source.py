@@ -11,6 +11,7 @@ from casetrends.sources.feed_source import read_feed_days
 
 
 def land_days(spark, sf001, folder, days, page_size=5):
+    """Write feed-style JSON pages built from current rows (test input, not real responses)."""
     rows = current_rows(spark, sf001).where(F.col("report_date").isin(days)).collect()
     by_day = {}
     for r in rows:
@@ -49,7 +50,7 @@ def test_reads_every_day_and_page(spark, sf001, scratch):
 def test_day_filter_is_pushed(spark, sf001, scratch):
     days = [dt.date(2021, 4, 1), dt.date(2021, 4, 2)]
     land_days(spark, sf001, scratch, days)
-    # A broken page on a day that the filter excludes: reading it would fail.
+    # A made-up broken page on a day that the filter excludes: reading it would fail.
     os.makedirs(os.path.join(scratch, "2021-04-03"), exist_ok=True)
     with open(os.path.join(scratch, "2021-04-03", "page-0.json"), "w") as fh:
         fh.write("{broken")
