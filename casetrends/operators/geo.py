@@ -37,14 +37,17 @@ def conflicting_states(clean: DataFrame) -> DataFrame:
 def checked_lookup(geo: DataFrame, trim_keys: bool = True) -> DataFrame:
     """The clean lookup, failing when a state has two areas.
 
-    The lookup is a small fixed file; this runs two tiny actions on it: the
-    conflict check and the row count that decides whether to broadcast it.
+    One small aggregate over the lookup answers both questions: whether a
+    state has two areas, and whether the table is small enough to broadcast.
     """
     clean = clean_lookup(geo, trim_keys)
-    bad = [r["state"] for r in conflicting_states(clean).limit(10).collect()]
-    if bad:
+    per_state = clean.groupBy("state").agg(F.count(F.lit(1)).alias("areas"))
+    stats = per_state.agg(F.coalesce(F.sum("areas"), F.lit(0)).alias("rows"),
+                          F.coalesce(F.max("areas"), F.lit(0)).alias("worst")).first()
+    if stats["worst"] > 1:
+        bad = [r["state"] for r in conflicting_states(clean).limit(10).collect()]
         raise LookupConflict(f"states with two areas in the lookup: {bad}")
-    if clean.count() <= BROADCAST_ROWS:
+    if stats["rows"] <= BROADCAST_ROWS:
         return F.broadcast(clean)
     return clean
 
