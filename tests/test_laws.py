@@ -251,3 +251,25 @@ def test_anomaly_expectations_are_trailing_medians(spark, sf001):
             prev = [c for _, c in series[max(0, i - 14):i] if c is not None]
             want = float(np.median(prev)) if prev else None
             assert got[(uid, series[i][0])]["expected_confirmed"] == want
+
+
+def test_csv_archive_replaces_only_written_dates(spark, sf001, scratch):
+    import datetime as dt
+
+    from casetrends.plans.archive import write_county_csv
+    from casetrends.sources.files import read_county_csv
+
+    rows = current_rows(spark, sf001).where(F.col("report_date") >= dt.date(2021, 4, 1))
+    path = scratch + "/csv"
+    write_county_csv(rows, path)
+    changed = rows.where(F.col("report_date") == dt.date(2021, 4, 4)) \
+        .withColumn("confirmed_daily", F.lit(-1).cast("bigint"))
+    write_county_csv(changed, path)
+    back = read_county_csv(spark, path)
+    assert back.count() == rows.count()
+    by_day = {r[0]: r[1] for r in back.groupBy("report_date")
+              .agg(F.min("confirmed_daily")).collect()}
+    assert by_day[dt.date(2021, 4, 4)] == -1
+    assert all(v != -1 or d == dt.date(2021, 4, 4) for d, v in by_day.items())
+    kept = back.where(F.col("report_date") < dt.date(2021, 4, 4))
+    assert kept.exceptAll(rows.where(F.col("report_date") < dt.date(2021, 4, 4))).count() == 0
