@@ -174,3 +174,17 @@ def test_a_date_emptied_by_a_correction_disappears(spark, sf001, scratch, tmp_pa
     merged = jobs.stream_county_upsert(spark, sf001, **kw)
     assert merged.where("uid IN (7, 8)").select("report_date").distinct().collect()[0][0] == \
         dt.date(2021, 4, 11)
+
+
+def test_stream_writes_quarantined_messages_and_records(spark, sf001, topic, scratch):
+    run(jobs.stream_quarantine_counts, spark, sf001, topic, scratch)
+    root = scratch + "/streams/stream_quarantine_counts/landing"
+    checked = feed_ops.checked_messages(batch_messages(spark, topic))
+    broken = {r["msg_id"] for r in checked.where(~F.col("status").isin("ok", "empty"))
+              .select("msg_id").collect()}
+    stored = spark.read.parquet(root + "/quarantine")
+    assert {r["msg_id"] for r in stored.select("msg_id").distinct().collect()} == broken
+    assert stored.where(F.col("status").isNull()).count() == 0
+    bad = feed_ops.message_records(checked).where(F.size("bad_fields") > 0)
+    landed = spark.read.parquet(root + "/bad_records").dropDuplicates(["msg_id", "position"])
+    assert landed.count() == bad.count()
