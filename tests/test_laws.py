@@ -273,3 +273,17 @@ def test_csv_archive_replaces_only_written_dates(spark, sf001, scratch):
     assert all(v != -1 or d == dt.date(2021, 4, 4) for d, v in by_day.items())
     kept = back.where(F.col("report_date") < dt.date(2021, 4, 4))
     assert kept.exceptAll(rows.where(F.col("report_date") < dt.date(2021, 4, 4))).count() == 0
+
+
+def test_county_extract_state_filter_is_exact(spark, odd):
+    from casetrends.plans.archive import county_extract
+
+    rows = current_rows(spark, odd).where(F.col("report_date").between("2021-03-01",
+                                                                        "2021-03-05"))
+    states = [r[0] for r in rows.select("state").distinct().collect() if r[0] is not None]
+    name = sorted(states)[0]
+    got = county_extract(spark, odd, "2021-03-01", "2021-03-05", state=name)
+    assert got.count() == rows.where(F.col("state") == name).count()
+    assert {r["state"] for r in got.select("state").distinct().collect()} == {name}
+    padded = county_extract(spark, odd, "2021-03-01", "2021-03-05", state=name + " ")
+    assert padded.count() == rows.where(F.col("state") == name + " ").count()
