@@ -258,3 +258,31 @@ def test_validation_quarantines_every_message_that_is_not_ok(spark, odd, msgs, s
     feed.message_validation(spark, odd, warehouse=scratch).count()
     stored = spark.read.parquet(scratch + "/message_quarantine")
     assert {r["msg_id"] for r in stored.collect()} == set(one[one.status != "ok"].msg_id)
+
+
+def test_adhoc_day_snapshot_brute_force(spark, sf001):
+    from casetrends.plans.common import history_rows
+
+    day = dt.date(2021, 4, 5)
+    raw = pd.read_parquet(os.path.join(sf001, "feed_messages.parquet"))
+    raw = raw[raw.req_date == day].drop_duplicates("msg_id")
+    raw["published_at"] = raw["published_at"].dt.tz_convert("UTC")
+    decoded = [decode_payload(d) for d in raw["data"]]
+    raw["status"] = [d["status"] for d in decoded]
+    raw["records"] = [d["records"] for d in decoded]
+    ok = raw[raw.status == "ok"].sort_values(["published_at", "msg_id"])
+    current = ok.groupby("page_no").tail(1)
+    batch = {}
+    for recs in current.records:
+        for rec in recs:
+            if rec["state"] is not None:
+                batch[rec["state"]] = batch.get(rec["state"], 0) + (rec["confirmed_daily"] or 0)
+    hist = [r for r in history_rows(spark, sf001).collect() if r["date"] < day]
+    window = sorted({r["date"] for r in hist})[-13:]
+    expect = dict(batch)
+    for r in hist:
+        if r["date"] in window:
+            expect[r["state"]] = expect.get(r["state"], 0) + r["confirmed_daily"]
+    got = {r["state"]: r for r in feed.adhoc_day_snapshot(spark, sf001).collect()}
+    assert {s: r["confirmed_daily"] for s, r in got.items()} == expect
+    assert all(r["date"] == day for r in got.values())
