@@ -287,3 +287,15 @@ def test_county_extract_state_filter_is_exact(spark, odd):
     assert {r["state"] for r in got.select("state").distinct().collect()} == {name}
     padded = county_extract(spark, odd, "2021-03-01", "2021-03-05", state=name + " ")
     assert padded.count() == rows.where(F.col("state") == name + " ").count()
+
+
+def test_json_export_writes_explicit_nulls(spark, sf001, scratch):
+    import glob
+    import json
+
+    snapshots.snapshot_json_export(spark, sf001, warehouse=scratch).count()
+    lines = [json.loads(line) for f in glob.glob(scratch + "/snapshot_json/date=*/*.json")
+             for line in open(f, encoding="utf-8")]
+    assert lines
+    assert all("active_idx" in row and "density_idx" in row for row in lines)
+    assert any(row["density_idx"] is None for row in lines)
