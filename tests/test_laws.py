@@ -299,3 +299,17 @@ def test_json_export_writes_explicit_nulls(spark, sf001, scratch):
     assert lines
     assert all("active_idx" in row and "density_idx" in row for row in lines)
     assert any(row["density_idx"] is None for row in lines)
+
+
+def test_daily_pivot_matches_history(spark, sf001):
+    wide = states.state_daily_pivot(spark, sf001).collect()
+    hist = {(r["date"], r["state"]): r["confirmed_daily"]
+            for r in history_rows(spark, sf001).collect()}
+    names = {s for _, s in hist}
+    assert len(wide) == len({d for d, _ in hist})
+    for row in wide:
+        values = row.asDict()
+        d = values.pop("date")
+        assert set(values) == names
+        for state, v in values.items():
+            assert v == hist.get((d, state))
