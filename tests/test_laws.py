@@ -313,3 +313,18 @@ def test_daily_pivot_matches_history(spark, sf001):
         assert set(values) == names
         for state, v in values.items():
             assert v == hist.get((d, state))
+
+
+def test_sample_size_per_state_within_bound(spark):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = current_rows(spark, folder).where("state IS NOT NULL")
+    latest = rows.groupBy("uid").agg(F.max_by("state", "report_date").alias("state"))
+    n = {r["state"]: r["count"] for r in latest.groupBy("state").count().collect()}
+    chosen_uids = counties.county_sample(spark, folder).select("uid").distinct()
+    chosen = {r["state"]: r["count"] for r in latest.join(chosen_uids, "uid")
+              .groupBy("state").count().collect()}
+    for state, total in n.items():
+        expected = total * 0.05
+        assert abs(chosen.get(state, 0) - expected) <= max(3, 3 * math.sqrt(expected))
