@@ -116,21 +116,32 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [features(t) for t in batch["text"]]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                            "slots": [s for s, _ in rows], "values": [v for _, v in rows]})
+                            "slots": [s.astype(np.int32) for s, _ in rows], "values": [v for _, v in rows]})
+
+
+def _fitted(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("doc_id", kind="stable")
+    model = fit(list(zip(rows["slots"], rows["values"])), rows["label"].to_numpy(float))
+    return pd.DataFrame({"bias": [model.bias], "weights": [model.weights.tobytes()],
+                         "factors": [model.factors.tobytes()]})
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> FactorisationMachine:
     """Fit the classifier on ``labels`` (doc_id, label 0 or 1) of ``docs`` (doc_id, text).
 
     At most ``most`` labelled documents are used, chosen by a hash of their ids; null labels and
-    labels without a document are left out.
+    labels without a document are left out.  One task fits the model on that bounded sample, so
+    the driver receives only the weights.
     """
     known = labels.select("doc_id", "label").where("label is not null")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
-            .mapInPandas(_extract, "doc_id long, label int, slots array<long>, values array<float>")
-            .toPandas().sort_values("doc_id", kind="stable"))
-    return fit(list(zip(rows["slots"], rows["values"])), rows["label"].to_numpy(float))
+    row = (docs.select("doc_id", "text").join(chosen, "doc_id")
+           .mapInPandas(_extract, "doc_id long, label int, slots array<int>, values array<float>")
+           .groupBy(F.lit(0)).applyInPandas(_fitted, "bias double, weights binary, factors binary").first())
+    if row is None:
+        return fit([], np.empty(0))
+    return FactorisationMachine(row["bias"], np.frombuffer(row["weights"], np.float32),
+                                np.frombuffer(row["factors"], np.float32).reshape(SLOTS, FACTORS))
 
 
 def _scorer(model: FactorisationMachine) -> Callable:
