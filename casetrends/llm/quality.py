@@ -137,7 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Fact
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     row = (docs.select("doc_id", "text").join(chosen, "doc_id")
            .mapInPandas(_extract, "doc_id long, label int, slots array<int>, values array<float>")
-           .groupBy(F.lit(0)).applyInPandas(_fitted, "bias double, weights binary, factors binary").first())
+           .withColumn("one", F.lit(True)).groupBy("one").applyInPandas(_fitted, "bias double, weights binary, factors binary").first())
     if row is None:
         return fit([], np.empty(0))
     return FactorisationMachine(row["bias"], np.frombuffer(row["weights"], np.float32),
