@@ -98,7 +98,8 @@ def _mix(docs: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame, DataF
               .withColumn("first", F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")))
               .withColumn("words", F.least("size", (F.col("block") + 1) * block_words - F.col("start")) - F.col("first"))
               .withColumn("place", F.col("start") + F.col("first") - F.col("block") * block_words))
-    taken = pieces.join(block_slots(sources, block_words), ["source_no", "block"]).select(
+    # Slots are made from a few rows, so Spark takes them for small; the hint keeps them from being broadcast.
+    taken = pieces.join(block_slots(sources, block_words).hint("merge"), ["source_no", "block"]).select(
         "shard", "source_no", "slot", "place", "doc_id", "first", "words")
     return sizes, sources, taken
 
