@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A lookup larger than this is joined by shuffle rather than broadcast.
-BROADCAST_ROWS = 100_000
 
 
 class LookupConflict(ValueError):
@@ -37,18 +36,13 @@ def conflicting_states(clean: DataFrame) -> DataFrame:
 def checked_lookup(geo: DataFrame, trim_keys: bool = True) -> DataFrame:
     """The clean lookup, failing when a state has two areas.
 
-    One small aggregate over the lookup answers both questions: whether a
-    state has two areas, and whether the table is small enough to broadcast.
+    Whether the lookup is broadcast is left to Spark, which knows its size at run time.
     """
     clean = clean_lookup(geo, trim_keys)
     per_state = clean.groupBy("state").agg(F.count(F.lit(1)).alias("areas"))
-    stats = per_state.agg(F.coalesce(F.sum("areas"), F.lit(0)).alias("rows"),
-                          F.coalesce(F.max("areas"), F.lit(0)).alias("worst")).first()
-    if stats["worst"] > 1:
-        bad = [r["state"] for r in conflicting_states(clean).limit(10).collect()]
+    if per_state.where("areas > 1").limit(1).count():
+        bad = [r["state"] for r in conflicting_states(clean).collect()]
         raise LookupConflict(f"states with two areas in the lookup: {bad}")
-    if stats["rows"] <= BROADCAST_ROWS:
-        return F.broadcast(clean)
     return clean
 
 

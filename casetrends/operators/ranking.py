@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetrends.session import ensure_checkpoint_dir
+
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[str],
               name: str = "position", slices: int | None = None) -> DataFrame:
@@ -20,6 +22,10 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[str],
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n, *group_cols, *order_cols) \
         .withColumn("_slice", F.spark_partition_id())
+    # Range boundaries are sampled anew on each run of the plan.  Stored once, the rows and the
+    # counts of the slices agree.
+    ensure_checkpoint_dir(spark)
+    sliced = sliced.checkpoint()
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *group_cols)
                                       .orderBy(*order_cols)) - 1)

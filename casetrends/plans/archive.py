@@ -66,7 +66,7 @@ def county_extract(spark: SparkSession, data_dir: str, min_date=None, max_date=N
                    state: str | None = None) -> DataFrame:
     """Current county rows with min_date <= report_date <= max_date, optionally one state."""
     lo = as_date(min_date or "2021-04-04")
-    hi = as_date(max_date or min_date or "2021-04-04")
+    hi = as_date(max_date or "2021-04-04")
     rows = current_rows(spark, data_dir, first=lo, last=hi)
     if state is not None:
         rows = rows.where(F.col("state") == F.lit(state))

@@ -10,6 +10,7 @@ from casetrends.functions.dates import as_date, report_text_between
 from casetrends.operators.county import HISTORY_CARRY, county_current, report_dates
 from casetrends.operators.geo import checked_lookup
 from casetrends.operators.history import rollup_state_daily
+from casetrends.operators.windows import trailing_dates
 from casetrends.session import apply_job_conf, ensure_checkpoint_dir, warehouse_dir
 from casetrends.sources.tables import read_county_reports, read_state_geo
 
@@ -35,6 +36,16 @@ def current_rows(spark: SparkSession, data_dir: str, carry: list[str] | None = N
     return rows
 
 
+def window_rows(spark: SparkSession, data_dir: str, as_of, window: int = 14) -> DataFrame:
+    """Current county rows of the ``window`` latest report dates up to ``as_of``.
+
+    The dates come from a scan of the date column alone; their range is then pushed into the
+    scan of the rows.
+    """
+    first = trailing_dates(archive_dates(spark, data_dir), as_of, window).agg(F.min("date")).first()[0]
+    return current_rows(spark, data_dir, first=first, last=as_of)
+
+
 def history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """State history rolled up from the current county rows, checkpointed.
 

@@ -10,12 +10,13 @@ from casetrends.functions.dates import hours_after_day_end, report_date_of
 from casetrends.functions.indices import safe_ratio
 from casetrends.operators import county as county_ops
 from casetrends.operators.county import HISTORY_CARRY
+from casetrends.operators.geo import trim_spaces
 from casetrends.operators.ranking import positions
 from casetrends.operators.series import (county_spans, expanded_spans, previous_row,
                                          report_calendar)
 from casetrends.operators.snapshot import state_snapshot
 from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, current_rows, history_rows,
-                                     lookup, table_dir)
+                                     lookup, table_dir, window_rows)
 from casetrends.sinks.tables import overwrite_table
 from casetrends.sources.tables import read_county_reports
 
@@ -25,7 +26,7 @@ WINDOW_COLUMNS = ["uid", "state", "population", "confirmed_daily", "deaths_daily
 
 def window_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """County window totals with the county name, for the jobs built on them."""
-    return county_ops.county_window_totals(current_rows(spark, data_dir), as_of,
+    return county_ops.county_window_totals(window_rows(spark, data_dir, as_of), as_of,
                                            dates=archive_dates(spark, data_dir))
 
 
@@ -343,7 +344,7 @@ def quarantine_reasons(reports: DataFrame) -> DataFrame:
     checks = [
         F.col("uid").isNull(),
         report_date_of(F.col("date")).isNull(),
-        F.col("state").isNull() | (F.trim(F.col("state")) == ""),
+        F.col("state").isNull() | (trim_spaces(F.col("state")) == ""),
         F.col("confirmed_daily").isNull() | F.col("deaths_daily").isNull(),
         F.coalesce(F.col("confirmed") < 0, F.lit(False))
         | F.coalesce(F.col("deaths") < 0, F.lit(False)),

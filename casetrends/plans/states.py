@@ -126,18 +126,13 @@ def state_doubling_time(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
                       F.datediff("latest_date", "half_date").cast("int").alias("doubling_days"))
 
 
-def state_daily_pivot(spark: SparkSession, data_dir: str, max_states: int = 1000) -> DataFrame:
+def state_daily_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide export of new cases: one row per history date, one column per state.
 
-    The column list comes from the distinct states (bounded by the lookup);
-    an unexpectedly large number of states is refused rather than producing
-    an unusable table.
+    The columns are the distinct states of the history.
     """
     history = history_rows(spark, data_dir)
-    states = [r["state"] for r in history.select("state").distinct().orderBy("state")
-              .limit(max_states + 1).collect()]
-    if len(states) > max_states:
-        raise ValueError(f"more than {max_states} states; a wide export is not meaningful")
+    states = [r["state"] for r in history.select("state").distinct().orderBy("state").collect()]
     return history.groupBy("date").pivot("state", states).agg(F.first("confirmed_daily")) \
         .orderBy("date")
 

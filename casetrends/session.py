@@ -82,10 +82,6 @@ def apply_job_conf(spark: SparkSession) -> None:
     ship_package(spark)
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
-    if spark.sparkContext.master.startswith("local"):
-        # On one machine listing date folders from the driver beats a Spark
-        # job per listing; clusters keep the parallel listing.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -130,5 +126,5 @@ def warehouse_dir(spark: SparkSession, data_dir: str, warehouse: str | None = No
     """
     if warehouse:
         return warehouse.rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir if "://" in data_dir else os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/casetrends/layout-{LAYOUT_VERSION}/{tag}"

@@ -16,17 +16,18 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 PRESENT = "_present"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether a path exists, with ``folder`` only as a folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return fs.exists(hpath) and (not folder or fs.getFileStatus(hpath).isDirectory())
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: StructType,
                      partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     """Create an empty table at ``path`` unless one is there already."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return
     writer = spark.createDataFrame([], schema).write.mode("append").format(fmt)
     if partition_by:

@@ -2,9 +2,9 @@
 
 A feed serves one report day per request, in pages, as a JSON array of
 county records.  This source turns a date range into input partitions, so
-days are fetched in parallel by executors instead of one after another, and
-accepts pushed-down filters on ``report_date`` so a query for a few days
-requests only those days.
+days are fetched in parallel by executors instead of one after another.  Records
+may carry another day than the one requested, so filters on ``report_date`` do
+not limit the requests; ``start`` and ``end`` do.
 
 Options:
 
@@ -13,12 +13,11 @@ Options:
 * ``start``, ``end``: inclusive day range to request.
 * ``pages``: pages per day when known; each (day, page) becomes its own
   partition.  Without it a partition reads pages 0, 1, ... until one is
-  missing.
+  missing or an empty array; a template without ``{page}`` is requested once.
+  Any other failed request fails the job.
 
 Records are typed with the message codec's rules; records whose own date is
 not readable keep a NULL ``report_date`` and list ``date`` in ``bad_fields``.
-Pushed filters need ``spark.sql.python.filterPushdown.enabled=true``;
-``register_feed_source`` sets it.
 """
 
 from __future__ import annotations
@@ -29,9 +28,7 @@ import urllib.error
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, GreaterThan,
-                                    GreaterThanOrEqual, In, InputPartition, LessThan,
-                                    LessThanOrEqual)
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from casetrends import schemas
 
@@ -51,8 +48,14 @@ def _fetch(url: str) -> bytes | None:
     try:
         with urllib.request.urlopen(url, timeout=90) as response:
             return response.read()
-    except (FileNotFoundError, urllib.error.URLError):
-        return None
+    except urllib.error.HTTPError as error:
+        if error.code == 404:
+            return None
+        raise
+    except urllib.error.URLError as error:
+        if isinstance(error.reason, FileNotFoundError):
+            return None
+        raise
 
 
 class FeedReader(DataSourceReader):
@@ -61,41 +64,12 @@ class FeedReader(DataSourceReader):
         self.start = dt.date.fromisoformat(options["start"])
         self.end = dt.date.fromisoformat(options["end"])
         self.pages = int(options["pages"]) if options.get("pages") else None
-        self.days: set[dt.date] | None = None
-
-    def pushFilters(self, filters):
-        """Narrow the day range with filters on ``report_date``; keep the rest for Spark."""
-        for f in filters:
-            if getattr(f, "attribute", None) != ("report_date",):
-                yield f
-                continue
-            if isinstance(f, EqualTo):
-                self.start = max(self.start, f.value)
-                self.end = min(self.end, f.value)
-            elif isinstance(f, GreaterThan):
-                self.start = max(self.start, f.value + dt.timedelta(days=1))
-            elif isinstance(f, GreaterThanOrEqual):
-                self.start = max(self.start, f.value)
-            elif isinstance(f, LessThan):
-                self.end = min(self.end, f.value - dt.timedelta(days=1))
-            elif isinstance(f, LessThanOrEqual):
-                self.end = min(self.end, f.value)
-            elif isinstance(f, In):
-                wanted = set(f.value)
-                self.days = wanted if self.days is None else self.days & wanted
-            else:
-                yield f
-                continue
-            # Records may carry another day than the one requested, so Spark
-            # still applies the filter to the rows.
-            yield f
 
     def partitions(self):
         days = []
         d = self.start
         while d <= self.end:
-            if self.days is None or d in self.days:
-                days.append(d.isoformat())
+            days.append(d.isoformat())
             d += dt.timedelta(days=1)
         if self.pages:
             return [DayPage(day, page) for day in days for page in range(self.pages)]
@@ -112,12 +86,14 @@ class FeedReader(DataSourceReader):
             if body is None:
                 return
             records = json.loads(body.decode("utf-8"))
+            if records == []:
+                return
             if not isinstance(records, list):
                 raise ValueError(f"feed page {partition.day}/{number} is not a JSON array")
             for element in records:
                 typed = type_record(element)
                 yield tuple(typed[name] for name in RECORD_FIELDS)
-            if pages:
+            if pages or "{page}" not in self.url:
                 return
             page += 1
 
@@ -136,7 +112,6 @@ class FeedSource(DataSource):
 
 def register_feed_source(spark: SparkSession) -> None:
     spark.dataSource.register(FeedSource)
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
 
 def read_feed_days(spark: SparkSession, url: str, start, end, pages: int | None = None

@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends import schemas
-from casetrends.functions.dates import hours_after_day_end
+from casetrends.functions.dates import hours_after_day_end, report_date_of
 from casetrends.operators import feed as feed_ops
 from casetrends.operators.county import HISTORY_CARRY
 from casetrends.operators.history import rollup_state_daily
 from casetrends.operators.snapshot import snapshot_columns, snapshots_for
 from casetrends.operators.windows import ranked_dates
 from casetrends.plans.common import current_rows, lookup, table_dir
-from casetrends.session import apply_job_conf
+from casetrends.session import apply_job_conf, ensure_checkpoint_dir
 from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
-                                     read_partitioned, read_present)
-from casetrends.sources.tables import stream_feed_messages
+                                     overwrite_table, path_exists, read_partitioned, read_present)
+from casetrends.sources.tables import read_county_reports, stream_feed_messages
 from casetrends.streaming.landing import FeedLanding, LandedBatch
 
 TOPIC_FILES = "feed_messages.parquet"
@@ -49,6 +49,8 @@ def run_feed_stream(spark: SparkSession, root: str, topic_dir: str, file_glob: s
         landed = landing.land(batch, batch_id)
         handler(landing, landed)
 
+    if path_exists(spark, f"{topic_dir}/{file_glob}", folder=True):  # the topic is a folder of part files
+        topic_dir, file_glob = f"{topic_dir}/{file_glob}", "*.parquet"
     stream = stream_feed_messages(spark, topic_dir, file_glob, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{root}/_checkpoint")
@@ -95,6 +97,7 @@ def _type_of(name: str):
 
 
 def _live(landing: FeedLanding, landed: LandedBatch) -> DataFrame:
+    """Live rows of the touched report dates."""
     return feed_ops.live_rows(landing.current_records(landed.report_dates))
 
 
@@ -210,10 +213,35 @@ def _archive_rows(spark: SparkSession, data_dir: str, dates: list, carry=None) -
         .where(F.col("report_date").isin(dates))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _archive_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and latest landing time per report date: they change when rows land."""
+    return (read_county_reports(spark, data_dir)
+            .groupBy(report_date_of(F.col("date")).alias("report_date"))
+            .agg(F.count("*").alias("landed"), F.max("ingested_at").alias("latest"))
+            .where("report_date is not null"))
+
+
+def _follow_archive(spark: SparkSession, data_dir: str, root: str, load: Callable[[], None],
+                    handle: Callable[[FeedLanding, LandedBatch], None]) -> None:
+    """Load the archive on the first run; later rebuild the report dates whose rows changed.
+
+    The marks of what was loaded are written last, so an interrupted load or rebuild starts over.
+    """
+    path = f"{root}/archive_marks"
+    apply_job_conf(spark)
+    ensure_checkpoint_dir(spark)
+    now = _archive_marks(spark, data_dir).checkpoint()
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        load()
+        overwrite_table(now, path)
+        return
+    old = (spark.read.parquet(path).select("report_date", F.struct("landed", "latest").alias("old")))
+    changed = now.join(old, "report_date", "full").where(
+        ~F.struct("landed", "latest").eqNullSafe(F.col("old")))
+    dates = sorted(r["report_date"] for r in changed.select("report_date").collect())
+    if dates:
+        handle(FeedLanding(spark, f"{root}/landing"), LandedBatch(dates, False, []))
+        overwrite_table(now, path)
 
 
 def stream_county_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -227,7 +255,8 @@ def stream_county_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
     """
     root = _root(spark, data_dir, "stream_county_upsert", warehouse)
     merged = f"{root}/county"
-    if not _exists(spark, merged):
+
+    def load() -> None:
         overwrite_partitions(current_rows(spark, data_dir)
                              .withColumn("msg_id", F.lit(None).cast("bigint")),
                              merged, ["report_date"], cluster_by=["uid"])
@@ -239,6 +268,7 @@ def stream_county_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
             overwrite_dates(_merge_live(archive, _live(landing, landed)), merged, "report_date",
                             dates, cluster_by=["uid"])
 
+    _follow_archive(spark, data_dir, root, load, handle)
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_present(spark, merged, MERGED_COUNTY)
 
@@ -261,10 +291,10 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
     carried = ["uid", "report_date", "confirmed_daily", "deaths_daily",
                *HISTORY_CARRY]
     geo = lookup(spark, data_dir)
-    if not _exists(spark, history_path):
+
+    def load() -> None:
         overwrite_partitions(rollup_state_daily(current_rows(spark, data_dir, HISTORY_CARRY)),
                              history_path, ["date"], cluster_by=["state"])
-    if not _exists(spark, snapshot_path):
         history = read_partitioned(spark, history_path, schemas.STATE_HISTORY)
         overwrite_partitions(
             snapshot_columns(snapshots_for(history, history.select("date").distinct(), geo,
@@ -290,5 +320,6 @@ def daily_refresh_stream(spark: SparkSession, data_dir: str, warehouse: str | No
         overwrite_dates(snapshot_columns(snapshots_for(history, affected, geo, window)),
                         snapshot_path, "date", rewritten, cluster_by=["state"])
 
+    _follow_archive(spark, data_dir, root, load, handle)
     run_feed_stream(spark, root, topic_dir or data_dir, file_glob, handle, max_files_per_trigger)
     return read_present(spark, snapshot_path, schemas.STATE_SNAPSHOT)

@@ -1,5 +1,9 @@
 """The parallel feed source: one partition per day, pushed-down day filters."""
 
+import urllib.error
+import urllib.request
+import pytest
+from casetrends.sources import feed_source
 import datetime as dt
 import json
 import os
@@ -47,14 +51,34 @@ def test_reads_every_day_and_page(spark, sf001, scratch):
                 (r["confirmed_daily"], r["state"], r["county"])
 
 
-def test_day_filter_is_pushed(spark, sf001, scratch):
-    days = [dt.date(2021, 4, 1), dt.date(2021, 4, 2)]
-    land_days(spark, sf001, scratch, days)
-    # A made-up broken page on a day that the filter excludes: reading it would fail.
-    os.makedirs(os.path.join(scratch, "2021-04-03"), exist_ok=True)
-    with open(os.path.join(scratch, "2021-04-03", "page-0.json"), "w") as fh:
-        fh.write("{broken")
-    url = "file://" + scratch + "/{date}/page-{page}.json"
-    df = read_feed_days(spark, url, "2021-04-01", "2021-04-03") \
-        .where(F.col("report_date") <= dt.date(2021, 4, 2))
-    assert {r["report_date"] for r in df.collect()} == set(days)
+def write_page(folder, name, records):
+    with open(os.path.join(folder, name), "w") as fh:
+        json.dump(records, fh)
+
+
+def record(uid, day):
+    """A made-up feed record."""
+    return {"uid": uid, "state": "Calderra", "date": f"{day}T00:00:00.000Z", "confirmed": 1}
+
+
+def test_filter_keeps_records_of_other_requested_days(spark, scratch):
+    write_page(scratch, "2021-04-01.json", [record(1, "2021-04-01")])
+    write_page(scratch, "2021-04-02.json", [record(2, "2021-04-02"), record(3, "2021-04-01")])
+    df = read_feed_days(spark, "file://" + scratch + "/{date}.json", "2021-04-01", "2021-04-02") \
+        .where(F.col("report_date") == dt.date(2021, 4, 1))
+    assert sorted(r["uid"] for r in df.collect()) == [1, 3]
+
+
+def test_an_empty_page_ends_the_day(spark, scratch):
+    for page, records in enumerate([[record(1, "2021-04-01")], [], [record(2, "2021-04-01")]]):
+        write_page(scratch, f"{page}.json", records)
+    df = read_feed_days(spark, "file://" + scratch + "/{page}.json", "2021-04-01", "2021-04-01")
+    assert [r["uid"] for r in df.collect()] == [1]
+
+
+def test_server_errors_are_raised(monkeypatch):
+    def fail(url, timeout):
+        raise urllib.error.HTTPError(url, 503, "unavailable", None, None)
+    monkeypatch.setattr(urllib.request, "urlopen", fail)
+    with pytest.raises(urllib.error.HTTPError):
+        feed_source._fetch("http://feed.invalid/0")
