@@ -75,7 +75,7 @@ def test_benchmark_passages_are_found_and_removed(spark, docs):
     found = {r["doc_id"]: r for r in decontamination.contamination(docs, items).collect()}
     assert len(found) == docs.count()
     assert all(found[i]["contaminated"] and found[i]["n_hit"] == 30 and found[i]["items"] == [1] for i in range(10, 20))
-    assert [i for i, r in found.items() if r["items"] == [2]] == [24, 25]
+    assert {i for i, r in found.items() if r["items"] == [2]} == {24, 25}
     assert not found[21]["contaminated"] and found[21]["n_words"] == 0
     left = decontamination.drop_contaminated(docs, items)
     assert left.columns == docs.columns
