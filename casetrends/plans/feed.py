@@ -278,3 +278,21 @@ def adhoc_day_snapshot(spark: SparkSession, data_dir: str, day="2021-04-05") ->
     history = rollup_state_daily(
         current_rows(spark, data_dir, HISTORY_CARRY, last=d - dt.timedelta(days=1)))
     return snapshot_columns(state_snapshot(history.unionByName(batch), lookup(spark, data_dir), d))
+
+
+def county_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties that only the archive or only the stream has, per streamed report date.
+
+    The archive is the landed county records plus the manifest that continues them; the stream
+    side counts current page versions, each record for its own report date.
+    """
+    streamed = read_feed_messages(spark, data_dir).select(F.col("req_date").alias("report_date")).distinct()
+    keys = ["report_date", "uid"]
+    landed = spark.read.parquet(f"{data_dir}/archive_manifest.parquet").select("uid", "date").unionByName(
+        read_county_reports(spark, data_dir).select("uid", "date"))
+    archive = (landed.select(report_date_of(F.col("date")).alias("report_date"), "uid")
+               .join(streamed, "report_date", "left_semi").distinct().withColumn("archived", F.lit(True)))
+    live = (live_county_rows(spark, data_dir).select(*keys).join(streamed, "report_date", "left_semi")
+            .distinct().withColumn("live", F.lit(True)))
+    return (archive.join(live, keys, "full").where("archived is null or live is null")
+            .select(*keys, F.when(F.col("archived"), "stream").otherwise("archive").alias("missing_from")))
