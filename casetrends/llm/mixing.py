@@ -18,6 +18,7 @@ from casetrends.llm.common import stored
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
+TASK_SLOTS = 50_000
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 SEED = 17
@@ -76,7 +77,9 @@ def block_slots(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
             .where("slots > 0"))
     # Two steps of explode keep the number of slots made from one row small.
     chunks = plan.select("*", F.explode(F.expr("sequence(0L, (slots - 1) div 10000)")).alias("chunk"))
-    rows = (chunks.repartition("source_no", "chunk")
+    # The chunks are few small rows that grow a thousandfold, so their number of tasks is stated.
+    tasks = (plan.agg(F.sum("slots")).first()[0] or 0) // TASK_SLOTS + 1
+    rows = (chunks.repartition(int(tasks), "source_no", "chunk")
             .select("*", F.explode(F.expr(
                 "sequence(chunk * 10000, least(slots, (chunk + 1) * 10000) - 1)")).alias("slot")))
     # Swap-or-not shuffle: in each round a number and its mirror image either both move or both stay.
