@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from casetrends import schemas
 from casetrends.functions.dates import as_date
+from casetrends.functions.state_files import state_file
 from casetrends.operators.geo import LookupConflict, clean_lookup, conflicting_states
 from casetrends.plans.common import archive_dates, current_rows, history_rows, table_dir
+from casetrends.session import ensure_checkpoint_dir
 from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
                                      overwrite_table, read_partitioned, read_present)
 from casetrends.sources.files import read_county_csv
-from casetrends.sources.tables import read_state_geo
+from casetrends.sources.tables import read_state_drops, read_state_geo
 
 
 def county_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,38 @@ def state_history_load(spark: SparkSession, data_dir: str, warehouse: str | None
     return read_present(spark, path, schemas.STATE_HISTORY)
 
 
+def load_state_files(files: DataFrame, history_path: str, rejected_path: str) -> None:
+    """Replace in a history table every date that a good file holds.
+
+    ``files`` has (file_id, dropped_at, content).  Of several files with one date, the one dropped
+    last counts, then the greatest file_id.  Rejected files change nothing in the history; the
+    table at ``rejected_path`` lists them with the reason.
+    """
+    ensure_checkpoint_dir(files.sparkSession)
+    read = files.select("file_id", "dropped_at", state_file("content").alias("file")).checkpoint()
+    overwrite_table(read.where("file.reason is not null")
+                    .select("file_id", "dropped_at", "file.reason").distinct(), rejected_path)
+    rows = read.select(F.struct("dropped_at", "file_id").alias("file"), F.explode("file.rows").alias("row"))
+    latest = rows.groupBy(F.col("row.date").alias("date")).agg(F.max("file").alias("latest")).checkpoint()
+    kept = (rows.join(latest, (F.col("row.date") == F.col("date")) & (F.col("file") == F.col("latest")))
+            .select("row.*").distinct())
+    overwrite_dates(kept, history_path, "date", [r["date"] for r in latest.select("date").collect()],
+                    cluster_by=["state"])
+
+
+def state_daily_csv_load(spark: SparkSession, data_dir: str, warehouse: str | None = None
+                         ) -> DataFrame:
+    """Load the dropped daily state files into the history, replacing the dates they hold.
+
+    The history and the table of rejected files lie in a folder of their own, so the history that
+    comes from county records alone stays as it is.
+    """
+    own = table_dir(spark, data_dir, "state_files", warehouse)
+    path = load_state_history(spark, data_dir, own)
+    load_state_files(read_state_drops(spark, data_dir), path, f"{own}/rejected_files")
+    return read_present(spark, path, schemas.STATE_HISTORY)
+
+
 def geo_lookup_load(spark: SparkSession, data_dir: str, warehouse: str | None = None
                     ) -> DataFrame:
     """Load the area lookup: one row per trimmed state, failing on conflicting areas.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetrends import schemas
 from casetrends.functions.dates import hours_after_day_end, report_date_of
-from casetrends.functions.indices import safe_ratio
+from casetrends.functions.indices import per_thousand, safe_ratio
 from casetrends.operators import county as county_ops
 from casetrends.operators.county import HISTORY_CARRY
 from casetrends.operators.geo import trim_spaces
@@ -36,6 +36,36 @@ def county_window_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return window_totals(spark, data_dir, as_of).select(*WINDOW_COLUMNS)
 
 
+def residents_at_high_rates(spark: SparkSession, data_dir: str, level: float = 5.0,
+                            window: int = 14) -> DataFrame:
+    """Per report date: counties and residents with a recent case rate of ``level`` or more.
+
+    Rates are those of ``county_window_totals`` as of each date.  A county's last row is carried
+    over the dates that it missed while the row is in the window, so one pass over each county's
+    dates gives all its windows.
+    """
+    calendar = report_calendar(archive_dates(spark, data_dir))
+    rows = (current_rows(spark, data_dir, HISTORY_CARRY[:2])
+            .join(calendar.withColumnRenamed("date", "report_date"), "report_date")
+            .select("uid", "population", "confirmed_daily", F.col("rank").alias("own")))
+    by_county = Window.partitionBy("uid")
+    until = F.least(F.col("own") + window - 1, F.lead("own").over(by_county.orderBy("own")) - 1)
+    carried = (rows.withColumn("until", until)
+               .select("*", F.explode(F.sequence("own", "until")).alias("rank")))
+    recent = by_county.orderBy("rank").rangeBetween(1 - window, Window.currentRow)
+    cases = F.sum(F.when(F.col("rank") == F.col("own"), F.col("confirmed_daily"))).over(recent)
+    rate = per_thousand(F.coalesce(cases, F.lit(0)), F.col("population"), 1000)
+    rated = carried.select("rank", "population", rate.alias("rate")).where("rate is not null")
+    high = F.col("rate") >= level
+    totals = rated.groupBy("rank").agg(
+        F.count("*").alias("counties"), F.sum("population").alias("residents"),
+        F.count_if(high).alias("high_counties"), F.sum(F.when(high, F.col("population"))).alias("high_residents"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+              for c in ("counties", "residents", "high_counties", "high_residents")]
+    return (calendar.join(totals, "rank", "left").select(F.col("date").alias("report_date"), *counts)
+            .withColumn("high_share", safe_ratio(F.col("high_residents"), F.col("residents"))))
+
+
 def top_counties_by_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                          k: int = 20) -> DataFrame:
     """The k counties with the highest recent cases per 1,000 residents.

@@ -9,10 +9,18 @@ from casetrends import schemas
 from casetrends.functions.dates import as_date
 from casetrends.functions.indices import finite_or_null, round_half_away
 from casetrends.operators import snapshot as snap
+from casetrends.operators.county import HISTORY_CARRY, county_current
+from casetrends.operators.feed import checked_messages, current_records, live_rows
+from casetrends.operators.history import rollup_state_daily
 from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, history_rows, lookup,
                                      table_dir)
 from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
                                      read_partitioned, read_present)
+from casetrends.session import apply_job_conf, ensure_checkpoint_dir
+from casetrends.sources.tables import read_county_reports, read_feed_messages
+
+# The totals of a snapshot that late or corrected rows can change.
+RESTATED = ["confirmed_daily", "deaths_daily", "population"]
 
 
 def _snapshot_table(spark: SparkSession, data_dir: str, warehouse: str | None) -> str:
@@ -89,6 +97,38 @@ def snapshot_backfill_job(spark: SparkSession, data_dir: str, first=None, last=N
     return stored
 
 
+def _live_totals(reports: DataFrame, checked: DataFrame, geo: DataFrame) -> DataFrame:
+    """Snapshot totals of every date, over archive rows with the stream's rows in their place."""
+    live = live_rows(current_records(checked))
+    archive = county_current(reports, HISTORY_CARRY)
+    kept = archive.join(live.select("uid", "report_date"), ["uid", "report_date"], "left_anti")
+    columns = ["report_date", "confirmed_daily", "deaths_daily", *HISTORY_CARRY]
+    history = rollup_state_daily(kept.select(*columns).unionByName(live.select(*columns))).checkpoint()
+    return snap.snapshot_backfill(history, geo).select("date", "state", *RESTATED)
+
+
+def snapshot_restatements(spark: SparkSession, data_dir: str,
+                          loaded_at: str = "2021-04-12T12:00:00Z") -> DataFrame:
+    """Snapshot rows whose totals changed after ``loaded_at``, with old and new values.
+
+    The old snapshots see only what had landed or been published by then.  Dates that had no
+    snapshot yet are new, not restated.
+    """
+    apply_job_conf(spark)
+    ensure_checkpoint_dir(spark)
+    then, geo = F.lit(loaded_at).cast("timestamp"), lookup(spark, data_dir)
+    reports = read_county_reports(spark, data_dir)
+    checked = checked_messages(read_feed_messages(spark, data_dir)).drop("data").checkpoint()
+    old = _live_totals(reports.where(F.col("ingested_at") <= then),
+                       checked.where(F.col("published_at") <= then), geo)
+    new = _live_totals(reports, checked, geo).join(old.select("date").distinct(), "date", "left_semi")
+    sides = [side.select("date", "state", F.struct(*RESTATED).alias(name))
+             for name, side in (("old", old), ("new", new))]
+    values = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in RESTATED for side in ("old", "new")]
+    return (sides[0].join(sides[1], ["date", "state"], "full")
+            .where(~F.col("old").eqNullSafe(F.col("new"))).select("date", "state", *values))
+
+
 def export_snapshot_json(snapshots: DataFrame, path: str, digits: int = 10) -> None:
     """JSON lines partitioned by date; indices rounded, non-finite values as null."""
     out = snapshots

@@ -25,6 +25,9 @@ FETCH_ATTEMPTS = struct(("attempt_id", L), ("req_date", D), ("page_no", I),
                         ("attempted_at", TS), ("http_status", I), ("n_records", I),
                         ("msg_id", L))
 
+# Daily state files as dropped, with their whole text.
+STATE_CSV_DROPS = struct(("file_id", L), ("dropped_at", TS), ("content", S))
+
 # State area lookup.
 STATE_GEO = struct(("state", S), ("area", L))
 

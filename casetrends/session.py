@@ -126,5 +126,6 @@ def warehouse_dir(spark: SparkSession, data_dir: str, warehouse: str | None = No
     """
     if warehouse:
         return warehouse.rstrip("/")
-    tag = hashlib.sha1(data_dir if "://" in data_dir else os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/casetrends/layout-{LAYOUT_VERSION}/{tag}"

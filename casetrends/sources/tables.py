@@ -15,6 +15,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "county_reports": schemas.COUNTY_REPORTS,
     "feed_messages": schemas.FEED_MESSAGES,
     "fetch_attempts": schemas.FETCH_ATTEMPTS,
+    "state_csv_drops": schemas.STATE_CSV_DROPS,
     "state_geo": schemas.STATE_GEO,
 }
 
@@ -43,6 +44,10 @@ def read_fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_attempts")
 
 
+def read_state_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "state_csv_drops")
+
+
 def read_state_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_geo")
 

@@ -231,7 +231,7 @@ def _follow_archive(spark: SparkSession, data_dir: str, root: str, load: Callabl
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
     now = _archive_marks(spark, data_dir).checkpoint()
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    if not (path_exists(spark, f"{path}/_SUCCESS") and path_exists(spark, f"{root}/landing/messages")):
         load()
         overwrite_table(now, path)
         return
