@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -87,13 +88,22 @@ def standard_spans(text: str) -> list[tuple[str, int, int]]:
 
 def candidate_spans(text: str, standard: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Other spellings of personal data that touch no standard span and no earlier candidate."""
-    lowered = text.lower() if "at)" in text.lower() or "at]" in text.lower() else ""
-    found: list[tuple[str, int, int]] = []
+    lowered = text.lower()
+    written_at = "at)" in lowered or "at]" in lowered
     digits = _DIGIT.search(text) is not None
+    taken: list[tuple[int, int]] = []  # disjoint and in order, so one look decides about an overlap
+    for start, end in sorted((s, e) for _, s, e in standard):
+        if taken and start < taken[-1][1]:
+            taken[-1] = taken[-1][0], max(end, taken[-1][1])
+        else:
+            taken.append((start, end))
+    found = []
     for kind, pattern in _LOOSE:
-        if lowered if kind == "email" else digits or kind == "ip" and ":" in text:
+        if written_at if kind == "email" else digits or kind == "ip" and ":" in text:
             for m in pattern.finditer(text):
-                if all(m.end() <= s or e <= m.start() for _, s, e in standard + found):
+                at = bisect_left(taken, (m.end(),))
+                if not at or taken[at - 1][1] <= m.start():
+                    taken.insert(at, m.span())
                     found.append((kind, *m.span()))
     return found
 

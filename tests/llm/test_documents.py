@@ -1,6 +1,7 @@
 """Document operators on small made-up texts, compared with brute force."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -157,3 +158,28 @@ def test_empty_tables(docs):
     assert personal_data.find_personal_data(none).count() == 0
     assert quality.quality_scores(none, quality.fit([], np.empty(0))).count() == 0
     assert none.select(F.lit(1)).count() == 0
+
+
+def test_personal_spans_match_plain_patterns():
+    """Made-up pieces glued at random: linear search finds what the plain patterns find."""
+    pieces = ["ann@mail.org", "@", "a.b", "4111 1111-1111 1111", "4111111111111111", "1.2.3.4", "256.1.1.1", ".", "-",
+              " ", "+1 (212) 555-0187", "+", "007", "é", "a (at) b (dot) org", "212-555-0187", "(", "4111.1111.1111.1111"]
+    rng = random.Random(5)
+    for _ in range(2000):
+        said = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
+        wanted = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", said)]
+        wanted += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", said)
+                   if all(int(p) <= 255 for p in m[0].split("."))]
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", said):
+            digits = re.sub(r"[^0-9]", "", m[0])
+            odd = sum(int(d) for d in digits[::-2]) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
+            wanted += [("card", *m.span())] if 16 <= len(digits) <= 19 and odd % 10 == 0 else []
+        wanted += [("phone", *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", said)
+                   if 8 <= len(re.sub(r"[^0-9]", "", m[0])) <= 15]
+        fixed = personal_data.standard_spans(said)
+        assert fixed == wanted, said
+        free = []
+        for kind, pattern in personal_data._LOOSE:
+            free += [(kind, *m.span()) for m in pattern.finditer(said)
+                     if all(m.end() <= s or e <= m.start() for _, s, e in fixed + free)]
+        assert personal_data.candidate_spans(said, fixed) == free, said
