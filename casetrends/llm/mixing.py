@@ -93,7 +93,7 @@ def block_slots(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
 def _mix(docs: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sizes per document, sources with targets, and the pieces of documents that the mix takes."""
     count = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), f"[{_SPACE}]+"), "")).cast("long")
-    sizes = stored(docs.select("doc_id", "source", count.alias("size")))
+    sizes = stored(docs.where("doc_id is not null").select("doc_id", "source", count.alias("size")).distinct())
     sources = stored(source_targets(sizes))
     pieces = (_offsets(sizes, sources).where("size > 0")
               .select("doc_id", "source_no", "start", "size", F.explode(F.expr(
@@ -110,8 +110,8 @@ def _mix(docs: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame, DataF
 def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix as training blocks: (shard, source, slot, doc_ids, n_words, text).
 
-    ``docs`` has ``doc_id`` (unique, not null), ``text`` and ``source``; other columns are ignored.
-    A block holds ``block_words`` words of one source, the last of a source fewer; documents are
+    ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.  Repeated rows count
+    as one document, and rows without an id are left out.  A block holds ``block_words`` words of one source, the last of a source fewer; documents are
     joined by a newline, and white space inside them is kept.  Null and blank texts add nothing,
     and null is a source of its own.  An empty table gives no blocks.
     """
@@ -125,18 +125,18 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                   "array_join(slice(tokens, cast(p.first + 1 as int), cast(p.words as int)), '') as text))"))
                   .alias("p")).select("doc_id", "p.*"))
     blocks = (pieces.groupBy("shard", "source_no", "slot")
-              .agg(F.sort_array(F.collect_list(F.struct("place", "doc_id", "text"))).alias("parts"),
-                   F.sum("words").alias("n_words")))
+              .agg(F.sort_array(F.collect_set(F.struct("place", "doc_id", "text", "words"))).alias("parts")))
     names = sources.select("source_no", "source")
     return blocks.join(names, "source_no").select(
-        "shard", "source", "slot", F.col("parts.doc_id").alias("doc_ids"), "n_words",
+        "shard", "source", "slot", F.col("parts.doc_id").alias("doc_ids"),
+        F.aggregate("parts.words", F.lit(0).cast("long"), lambda n, w: n + w).alias("n_words"),
         F.array_join("parts.text", "\n").alias("text"))
 
 
 def taken_words(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document: (doc_id, size, source_size, target, taken), all in words.
 
-    ``taken`` counts repeats.  Documents that the mix leaves out have 0.
+    ``taken`` counts repeats.  Repeated rows give one row, rows without an id none.  Documents that the mix leaves out have 0.
     """
     sizes, sources, taken = _mix(docs, block_words)
     used = taken.groupBy("doc_id").agg(F.sum("words").alias("taken"))

@@ -183,3 +183,21 @@ def test_personal_spans_match_plain_patterns():
             free += [(kind, *m.span()) for m in pattern.finditer(said)
                      if all(m.end() <= s or e <= m.start() for _, s, e in fixed + free)]
         assert personal_data.candidate_spans(said, fixed) == free, said
+
+
+def test_repeated_rows_and_rows_without_id(spark):
+    """Made-up rows: every document twice, and two texts without an id."""
+    once = spark.createDataFrame([(i, text(i, 40), "a") for i in range(6)], "doc_id long, text string, source string")
+    lost = spark.createDataFrame([(None, text(1, 40), "a"), (None, None, None)], once.schema)
+    table = once.unionByName(once).unionByName(lost)
+    items = spark.createDataFrame([(1, text(3, 20)), (1, text(3, 20)), (None, text(4, 20))], "item_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in similarity_join.near_duplicate_groups(table).collect()}
+    assert all(groups[i] == i for i in range(6))
+    hit = {r["doc_id"]: r["n_hit"] for r in decontamination.contamination(table, items).collect()}
+    assert hit == {0: 0, 1: 0, 2: 0, 3: 20, 4: 20, 5: 0, None: 0}
+    assert sorted(map(tuple, mixing.taken_words(table, 16).collect())) == sorted(map(tuple, mixing.taken_words(once, 16).collect()))
+    assert sorted(map(tuple, mixing.mixed_blocks(table, 16).collect())) == sorted(map(tuple, mixing.mixed_blocks(once, 16).collect()))
+    assert personal_data.find_personal_data(table).count() == 14
+    assert substring_dedup.cut_repeats(table).count() == 14
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, label int")
+    assert quality.quality_scores(table, quality.train(table, labels)).count() == 14

@@ -67,3 +67,19 @@ def test_false_findings_are_removed(spark):
     labels = found.where("doc_id < 200").selectExpr("doc_id", "start", "cast(doc_id % 2 as int) as label")
     got = secret_scan.scan_secrets(found, labels).collect()
     assert len(got) == 300 and all(r["secret"] == bool(r["doc_id"] % 2) for r in got)
+
+
+def test_repeated_rows_and_rows_without_id(spark):
+    """Made-up rows: repeated ones stay, and missing ids break nothing."""
+    vectors = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (None, [0.0, 1.0]), (None, None)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    got = sorted(((r["vec_id"], r["n_links"], r["component_id"]) for r in embedding_dedup.near_duplicate_vectors(table).collect()), key=str)
+    assert got == [(1, 1, 1), (1, 1, 1), (2, 1, 2), (None, 0, None), (None, 1, 2)]
+    pages = spark.createDataFrame([(1, "http://a.org/"), (1, "http://a.org/"), (None, None)], "page_id long, url string")
+    assert url_filter.filter_urls(pages).count() == 3
+    turns = spark.createDataFrame([(1, 1, "user", "a"), (1, 1, "user", "a"), (None, None, None, None)],
+                                  "conv_id long, turn long, role string, text string")
+    assert {r["conv_id"]: r["n_turns"] for r in chat.chat_digests(turns).collect()} == {1: 2, None: 1}
+    docs = spark.createDataFrame([(None, "key = " + "a1" * 20, None)] * 2, "doc_id long, text string, path string")
+    found = secret_scan.candidates(docs, "path")
+    assert secret_scan.scan_secrets(found, found.selectExpr("doc_id", "start", "1 as label")).count() == 2
