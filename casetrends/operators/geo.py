@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup larger than this is joined by shuffle rather than broadcast.
-
 
 class LookupConflict(ValueError):
     """One state has two different areas in the lookup."""

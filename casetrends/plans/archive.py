@@ -80,6 +80,16 @@ def state_daily_csv_load(spark: SparkSession, data_dir: str, warehouse: str | No
     return read_present(spark, path, schemas.STATE_HISTORY)
 
 
+def store_lookup(geo: DataFrame, path: str) -> DataFrame:
+    """Replace the lookup table at ``path`` and return it; two areas for one state write nothing."""
+    clean = clean_lookup(geo)
+    bad = [r["state"] for r in conflicting_states(clean).collect()]
+    if bad:
+        raise LookupConflict(f"states with two areas in the lookup: {bad}")
+    overwrite_table(clean.coalesce(1), path)
+    return read_partitioned(geo.sparkSession, path, schemas.STATE_GEO)
+
+
 def geo_lookup_load(spark: SparkSession, data_dir: str, warehouse: str | None = None
                     ) -> DataFrame:
     """Load the area lookup: one row per trimmed state, failing on conflicting areas.
@@ -87,13 +97,7 @@ def geo_lookup_load(spark: SparkSession, data_dir: str, warehouse: str | None =
     The table is replaced as a whole on every load, so loading twice gives
     the same table; nothing is written when the check fails.
     """
-    clean = clean_lookup(read_state_geo(spark, data_dir))
-    bad = [r["state"] for r in conflicting_states(clean).limit(10).collect()]
-    if bad:
-        raise LookupConflict(f"states with two areas in the lookup: {bad}")
-    path = table_dir(spark, data_dir, "state_geo", warehouse)
-    overwrite_table(clean.coalesce(1), path)
-    return read_partitioned(spark, path, schemas.STATE_GEO)
+    return store_lookup(read_state_geo(spark, data_dir), table_dir(spark, data_dir, "state_geo", warehouse))
 
 
 def county_extract(spark: SparkSession, data_dir: str, min_date=None, max_date=None,

@@ -14,7 +14,8 @@ Options:
 * ``pages``: pages per day when known; each (day, page) becomes its own
   partition.  Without it a partition reads pages 0, 1, ... until one is
   missing or an empty array; a template without ``{page}`` is requested once.
-  Any other failed request fails the job.
+  A day without records answers with an empty array: a missing first page, like
+  any other failed request, fails the job.
 
 Records are typed with the message codec's rules; records whose own date is
 not readable keep a NULL ``report_date`` and list ``date`` in ``bad_fields``.
@@ -83,6 +84,8 @@ class FeedReader(DataSourceReader):
         while True:
             number = pages[0] if pages else page
             body = _fetch(self.url.format(date=partition.day, page=number))
+            if body is None and number == 0:
+                raise FileNotFoundError(f"the feed has no answer for {partition.day}")
             if body is None:
                 return
             records = json.loads(body.decode("utf-8"))

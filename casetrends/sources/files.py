@@ -4,28 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casetrends import schemas
-from casetrends.functions.dates import report_date_of
+from casetrends.functions.messages import decode_page
+from casetrends.session import apply_job_conf
 
 
 def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
     """Feed responses saved as files, each one JSON array of county records.
 
-    Fields are read as text and typed by name; ``report_date`` comes from the
-    first ten characters of each record's own ``date``.
+    Records are typed like those of messages: a value that cannot be typed is NULL and named in
+    ``bad_fields``.  ``position`` counts a file's records from 0, and columns in folder names are
+    kept.  A file that holds no JSON array fails the read.
     """
-    raw_fields = [f.name for f in schemas.COUNTY_REPORTS.fields if f.name != "ingested_at"]
-    raw = spark.read.schema(", ".join(f"{c} string" for c in raw_fields)) \
-        .option("multiLine", "true").option("mode", "FAILFAST").json(path)
-    typed = [F.col(c).cast("decimal(38,6)").cast("bigint").alias(c)
-             if c not in ("county", "state", "combined_name", "date") else F.col(c)
-             for c in raw_fields]
-    return raw.select(*typed).withColumn("report_date", report_date_of(F.col("date")))
+    apply_job_conf(spark)
+    files = spark.read.text(path, wholetext=True)
+    page = files.withColumn("page", decode_page("value")).drop("value")
+    records = F.when(F.col("page.status").isin("ok", "empty"), F.col("page.records")).otherwise(
+        F.raise_error(F.concat(F.lit("feed response is no JSON array: "), "page.status")))
+    kept = [c for c in files.columns if c != "value"]
+    return page.select(*kept, F.posexplode(records).alias("position", "r")).select(*kept, "position", "r.*")
 
 
-def read_county_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A county CSV archive written by ``write_county_csv``.
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV archive with header lines, as the columns of ``schema``.
 
     Columns are bound by header name, not position, so an extra row-number
     column in old files is ignored; text keeps its surrounding spaces, and
@@ -37,10 +40,12 @@ def read_county_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("ignoreTrailingWhiteSpace", "false").option("nullValue", None)
            .option("emptyValue", "").option("enforceSchema", "false")
            .option("mode", "FAILFAST").csv(path))
-    columns = []
-    for field in schemas.COUNTY_CURRENT.fields:
-        columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return raw.select(*columns)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_county_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A county CSV archive written by ``write_county_csv``."""
+    return read_typed_csv(spark, path, schemas.COUNTY_CURRENT)
 
 
 def read_state_csv(spark: SparkSession, path: str) -> DataFrame:
