@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -247,16 +248,21 @@ def county_anomaly_scores(spark: SparkSession, data_dir: str, history: int = 14,
 # Nowcast of recent report dates
 # --------------------------------------------------------------------------
 
-def county_reporting_delays(spark: SparkSession, data_dir: str, max_lag: int = 30) -> DataFrame:
+def county_reporting_delays(spark: SparkSession, data_dir: str, max_lag: int = 30, until=None
+                            ) -> DataFrame:
     """Per report date and lag L (days after the day ended): new cases known by then.
 
     Lag ``max_lag`` stands for the final count (every version, however
     late).  Each landed version of a county report counts from the day it landed
     until the next version of the same report lands; contributions are kept
     as +/- deltas per (date, lag) and summed cumulatively, so no row is
-    repeated per lag.
+    repeated per lag.  With ``until``, only rows that landed before that day (UTC) count.
     """
-    landed = with_report_date(read_county_reports(spark, data_dir)) \
+    reports = read_county_reports(spark, data_dir)
+    if until is not None:
+        days = as_date(until).toordinal() - dt.date(1970, 1, 1).toordinal()
+        reports = reports.where(F.unix_micros("ingested_at") < days * MICROS_PER_DAY)
+    landed = with_report_date(reports) \
         .dropDuplicates(["uid", "report_date", "ingested_at", "confirmed_daily"])
     lag_days = F.greatest(F.lit(0), F.ceil(
         (F.unix_micros("ingested_at") - (F.unix_date("report_date").cast("bigint") + 1)
@@ -291,7 +297,7 @@ def nowcast_revisions(spark: SparkSession, data_dir: str, today="2021-04-05",
     completeness at its age.
     """
     day = as_date(today)
-    delays = county_reporting_delays(spark, data_dir, max_lag)
+    delays = county_reporting_delays(spark, data_dir, max_lag, until=day)
     age = (F.datediff(F.lit(day), F.col("report_date")) - 1).cast("int")
     final = delays.where(F.col("lag") == max_lag).select("report_date",
                                                          F.col("known").alias("final"))
