@@ -1,67 +1,185 @@
-"""Substring dedup: of every line that repeats across the corpus, keep the first and cut the rest.
+"""Substring dedup: of every passage that repeats across the corpus, keep the first and cut the rest.
 
-Lines are compared by a digest of their words, lower-cased and joined by single spaces.  Lines
-under ``LEAST_WORDS`` words repeat by chance and stay.
+Two kinds of passages are compared, by their lower-cased words, whatever white space separates them:
+
+* whole lines of ``LEAST_WORDS`` words or more; shorter ones repeat by chance and stay;
+* runs of ``RUN`` words, wherever they start and end.
+
+Comparing every run would take one row per word.  So each run first names one of its short grams,
+the one with the smallest hash.  Equal runs name equal grams; only runs whose gram occurs
+elsewhere are compared.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.llm.common import stored
 
 LEAST_WORDS = 8
+RUN = 50
+GRAM = 12
+_WORD = re.compile(r"\S+[^\S\n]*")
+_SPANS = "array<struct<start:int,end:int,first_doc_id:long>>"
+
+
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    h = (a * np.uint64(0x9E3779B97F4A7C15)) ^ (b + np.uint64(0x632BE59BD9B4E019))
+    h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return h ^ (h >> np.uint64(32))
+
+
+def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every run of ``width`` words, from the hashes of the words."""
+    size = 1
+    while 2 * size <= width:
+        words, size = _mixed(words[:-size], words[size:]), 2 * size
+    rest = width - size
+    return _mixed(words[:-rest], words[rest:]) if rest else words
+
 
+def _runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs, the position of the gram that each names, and the hashes of all grams."""
+    if len(words) < RUN:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in words), np.uint64, len(words))
+    grams = _run_hashes(hashes, GRAM)
+    named = np.lib.stride_tricks.sliding_window_view(grams, RUN - GRAM + 1).argmin(axis=1)
+    return _run_hashes(hashes, RUN), named + np.arange(len(named)), grams
 
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _units(text: str, words: list[str], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Whole lines of enough words, as ranges of words."""
+    ends = [i for i, (_, e) in enumerate(spans, 1) if e == len(text) or text[e] == "\n"]
+    return [(a, b) for a, b in zip([0, *ends], ends) if b - a >= LEAST_WORDS]
+
+
+def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Units (digests of 16 bytes) and named grams (8 bytes) of every text."""
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            start = 0
-            for number, line in enumerate(text.split("\n") if text else []):
-                words = line.lower().split()
-                if len(words) >= LEAST_WORDS:
-                    digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-                    rows.append((digest, doc_id, number, start, start + len(line)))
-                start += len(line) + 1
-        yield pd.DataFrame(rows, columns=["digest", "doc_id", "line", "start", "end"])
-
-
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every occurrence but the first: (doc_id, line, start, end, first_doc_id).
+            spans = [m.span() for m in _WORD.finditer(text)] if text else []
+            words = [text[s:e].rstrip().lower() for s, e in spans]
+            for a, b in _units(text, words, spans):
+                digest = hashlib.blake2b(" ".join(words[a:b]).encode(), digest_size=16).digest()
+                rows.append((digest, doc_id, spans[a][0], spans[b - 1][1]))
+            _, named, grams = _runs(words)
+            rows += [(grams[i].tobytes(), doc_id, *spans[i]) for i in np.unique(named).tolist()]
+        yield pd.DataFrame(rows, columns=["digest", "doc_id", "start", "end"])
+
+
+def _compared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs whose gram occurs elsewhere, but for those that the cut units cover anyway."""
+    for batch in batches:
+        parts = []
+        for doc_id, text, cut, shared in zip(batch["doc_id"], batch["text"], batch["cut"], batch["grams"]):
+            spans = np.array([m.span() for m in _WORD.finditer(text)])
+            runs, named, _ = _runs([w.lower() for w in text.split()])
+            covered = np.zeros(len(spans) + 1, np.int64)
+            for c in cut:
+                a, b = np.searchsorted(spans[:, 0], [c["start"], c["end"]])
+                covered[a + 1:b + 1] = 1
+            covered = np.cumsum(covered)
+            at = np.flatnonzero(np.isin(spans[named, 0], shared) & (covered[RUN:] - covered[:-RUN] < RUN))
+            parts.append(pd.DataFrame({"digest": runs[at].view(np.int64), "doc_id": doc_id,
+                                       "start": spans[at, 0], "end": spans[at + RUN - 1, 1]}))
+        yield pd.concat(parts) if parts else pd.DataFrame(columns=["digest", "doc_id", "start", "end"])
+
+
+def _with_first(passages: DataFrame) -> DataFrame:
+    """Passages that occur more than once, each with its first occurrence."""
+    first = (passages.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"),
+                                            F.count("*").alias("n")).where("n > 1").select("digest", "first"))
+    return passages.join(first, "digest")
+
+
+def _repeats(passages: DataFrame) -> DataFrame:
+    """All occurrences but the first; one that overlaps the first counts from where that ends."""
+    start = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
+    return (passages.where(F.struct("doc_id", "start", "end") != F.col("first"))
+            .select("doc_id", start.alias("start"), "end", F.col("first.doc_id").alias("first_doc_id")))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """One row per document with repeats: (doc_id, cut), cut a list of (start, end, first_doc_id).
 
     ``docs`` has ``doc_id`` (unique, not null) and ``text``; other columns are ignored.  The first
-    occurrence is that of the smallest doc_id, then line.  ``start`` and ``end`` are code points in
-    the original text.  Null and empty texts have no lines.
+    occurrence is that of the smallest doc_id, then position.  ``start`` and ``end`` are code points
+    in the original text; the entries of a list may overlap.  Null and empty texts have no passages.
+    """
+    docs = docs.select("doc_id", "text")
+    found = _with_first(stored(docs.mapInPandas(_passages, "digest binary, doc_id long, start int, end int")))
+    span = F.struct("start", "end", "first_doc_id")
+    units = _repeats(found.where("length(digest) = 16")).select("doc_id", span.alias("cut"), F.lit(None).cast("int").alias("gram"))
+    grams = found.where("length(digest) = 8").select("doc_id", F.lit(None).cast(units.schema["cut"].dataType).alias("cut"),
+                                                     F.col("start").alias("gram"))
+    marks = stored(units.unionByName(grams).groupBy("doc_id").agg(F.collect_list("cut").alias("cut"),
+                                                                 F.collect_set("gram").alias("grams")))
+    runs = stored(docs.join(marks.where("size(grams) > 0"), "doc_id").select("doc_id", "text", "cut", "grams")
+                  .mapInPandas(_compared_runs, "digest long, doc_id long, start int, end int"))
+    return (marks.select("doc_id", F.explode("cut").alias("cut"))
+            .unionByName(_repeats(_with_first(runs)).select("doc_id", span.alias("cut")))
+            .groupBy("doc_id").agg(F.collect_list("cut").alias("cut")))
+
+
+def without(text: str, cut: list) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text without the cut spans, and these spans sorted, disjoint and split at line ends.
+
+    A line that is cut as a whole goes with its line break.
     """
-    lines = stored(docs.select("doc_id", "text").mapInPandas(
-        _lines, "digest binary, doc_id long, line int, start int, end int"))
-    first = (lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
-    return (lines.join(first, "digest").where(F.struct("doc_id", "line") != F.col("first"))
-            .select("doc_id", "line", "start", "end", F.col("first.doc_id").alias("first_doc_id")))
+    spans: list[list[int]] = []
+    for start, end, first in sorted((c["start"], c["end"], c["first_doc_id"]) for c in cut):
+        if spans and start <= spans[-1][1] and first == spans[-1][2]:
+            spans[-1][1] = max(end, spans[-1][1])
+        elif not spans or end > spans[-1][1]:
+            spans.append([max(start, spans[-1][1]) if spans else start, end, first])
+    kept, removed, at, k = [], [], 0, 0
+    for line in text.split("\n"):
+        stop, done, pieces, gone = at + len(line), at, [], False
+        while k < len(spans) and spans[k][0] < stop:
+            start, end = max(spans[k][0], at), min(spans[k][1], stop)
+            if not text[at:start].strip():
+                start = at
+            if start < end:
+                pieces.append(text[done:start])
+                removed.append((start, end, spans[k][2]))
+                done, gone = end, True
+            if spans[k][1] > stop:
+                break
+            k += 1
+        left = "".join(pieces) + text[done:stop]
+        if left or not gone:
+            kept.append(left)
+        at = stop + 1
+    return "\n".join(kept), removed
+
+
+def _cut(text: pd.Series, cut: pd.Series) -> pd.DataFrame:
+    done = [(t, []) if c is None else without(t, c) for t, c in zip(text, cut)]
+    removed = [[{"start": s, "end": e, "first_doc_id": f} for s, e, f in r] for _, r in done]
+    return pd.DataFrame({"text": [t for t, _ in done], "removed": removed})
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """One row per document: (doc_id, text, removed), the text without its repeated lines.
+    """One row per document: (doc_id, text, removed), the text without its repeated passages.
 
-    ``removed`` lists the cut lines (start, end, first_doc_id) in the original text.  Texts without
-    repeats, null ones included, stay as they are.
+    ``removed`` lists the cut parts of lines (start, end, first_doc_id) in the original text.  Texts
+    without repeats, null ones included, stay as they are.
     """
-    removed = (repeated_lines(docs).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id", "line"))).alias("cut")))
-    kept = F.expr("array_join(filter(split(text, '\\n'), (l, i) -> not array_contains(cut.line, i)), '\\n')")
-    return (docs.select("doc_id", "text").join(removed, "doc_id", "left")
-            .select("doc_id", F.when(F.col("cut").isNull(), F.col("text")).otherwise(kept).alias("text"),
-                    F.expr("transform(coalesce(cut, array()), c -> struct(c.start, c.end, c.first_doc_id))")
-                    .alias("removed")))
+    done = F.pandas_udf(_cut, f"text string, removed {_SPANS}")
+    return (docs.select("doc_id", "text").join(repeated_passages(docs), "doc_id", "left")
+            .select("doc_id", done("text", "cut").alias("done")).select("doc_id", "done.text", "done.removed"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ``documents`` table with repeated lines cut."""
+    """The whole ``documents`` table with repeated passages cut."""
     return cut_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -113,6 +113,22 @@ def test_repeated_lines_keep_their_first_occurrence(docs):
     assert got[20]["text"] == "" and got[21]["text"] is None and got[22]["text"] == ""
 
 
+def test_repeated_runs_are_cut_wherever_they_stand(spark):
+    """Made-up texts: a passage inside longer lines, across lines, with one changed word, and within one text."""
+    passage = text(40, 120).split()
+    changed = [*passage[:60], "changed", *passage[61:]]
+    broken = "\n".join(" ".join(passage[i:i + 5]) for i in range(0, 120, 5))
+    rows = [(1, f"{text(41, 30)} {' '.join(passage)} {text(42, 30)}"), (2, f"{text(43, 20)} {' '.join(passage)} {text(44, 9)}"),
+            (3, f"{text(45, 20)} {' '.join(changed)} {text(46, 9)}"), (4, f"{text(47, 5)}\n{broken}\n{text(48, 5)}"),
+            (5, f"{text(49, 70)} and {text(49, 70)}"), (6, f"{text(50, 20)} {' '.join(passage[:49])} {text(51, 20)}")]
+    got = {r["doc_id"]: r for r in substring_dedup.cut_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r["text"] for i, r in got.items()} == {
+        1: rows[0][1], 2: f"{text(43, 20)} {text(44, 9)}", 3: f"{text(45, 20)} changed {text(46, 9)}",
+        4: f"{text(47, 5)}\n{text(48, 5)}", 5: f"{text(49, 70)} and ", 6: rows[5][1]}
+    assert {s["first_doc_id"] for i in (2, 3, 4) for s in got[i]["removed"]} == {1}
+
+
 def test_quality_is_learned_for_unseen_documents(spark):
     """Made-up labels: texts full of symbols are bad."""
     rows = [(i, text(i, 80) if i % 3 else "|| ".join(text(i, 80).split()), int(i % 3 > 0)) for i in range(400)]
