@@ -2,7 +2,8 @@
 
 Two kinds of passages are compared, by their lower-cased words, whatever white space separates them:
 
-* whole lines of ``LEAST_WORDS`` words or more; shorter ones repeat by chance and stay;
+* runs of whole sentences or lines with ``LEAST_WORDS`` words or more together; shorter ones repeat
+  by chance and stay;
 * runs of ``RUN`` words, wherever they start and end.
 
 Comparing every run would take one row per word.  So each run first names one of its short grams,
@@ -28,6 +29,8 @@ LEAST_WORDS = 8
 RUN = 50
 GRAM = 12
 _WORD = re.compile(r"\S+[^\S\n]*")
+_STOPS = {".", "!", "?", "…"}
+_CLOSING = "\"')]}»”’"
 _SPANS = "array<struct<start:int,end:int,first_doc_id:long>>"
 
 
@@ -57,9 +60,18 @@ def _runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _units(text: str, words: list[str], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Whole lines of enough words, as ranges of words."""
-    ends = [i for i, (_, e) in enumerate(spans, 1) if e == len(text) or text[e] == "\n"]
-    return [(a, b) for a, b in zip([0, *ends], ends) if b - a >= LEAST_WORDS]
+    """Shortest runs of whole sentences or lines with enough words, as ranges of words.
+
+    One starts and one ends at every sentence or line, where there are enough words.  Together they
+    cover every longer run, so a repeated one is found whatever stands around it.
+    """
+    ends = [i for i, (word, (_, e)) in enumerate(zip(words, spans), 1)
+            if e == len(text) or text[e] == "\n" or word.rstrip(_CLOSING)[-1:] in _STOPS]
+    bounds = np.array([0, *ends])
+    after = np.searchsorted(bounds, bounds + LEAST_WORDS)
+    before = np.searchsorted(bounds, bounds - LEAST_WORDS, side="right") - 1
+    runs = {(a, int(bounds[k])) for a, k in zip(bounds.tolist(), after.tolist()) if k < len(bounds)}
+    return sorted(runs | {(int(bounds[k]), b) for b, k in zip(bounds.tolist(), before.tolist()) if k >= 0})
 
 
 def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

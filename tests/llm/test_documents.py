@@ -129,6 +129,16 @@ def test_repeated_runs_are_cut_wherever_they_stand(spark):
     assert {s["first_doc_id"] for i in (2, 3, 4) for s in got[i]["removed"]} == {1}
 
 
+def test_repeated_short_lines_and_sentences_are_cut_together(spark):
+    """Made-up texts: a poem of short lines among other short lines, and a sentence inside a line."""
+    poem, said = "one two three four five\nsix\nseven eight nine\nten eleven", "This sentence has exactly eight words in it."
+    rows = [(1, f"first line\n{poem}\nlast line"), (2, f"other\n{poem}\nwords here"), (3, f"{poem}"),
+            (4, f"Here it is. {said} Then more."), (5, f"Again. {said} And less."), (6, "first line\nsix\nlast line")]
+    got = {r["doc_id"]: r["text"] for r in substring_dedup.cut_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "other\nwords here", 3: "", 4: rows[3][1], 5: "Again. And less.", 6: rows[5][1]}
+
+
 def test_quality_is_learned_for_unseen_documents(spark):
     """Made-up labels: texts full of symbols are bad."""
     rows = [(i, text(i, 80) if i % 3 else "|| ".join(text(i, 80).split()), int(i % 3 > 0)) for i in range(400)]
