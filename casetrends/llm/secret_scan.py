@@ -1,4 +1,7 @@
-"""Secret scan: long tokens as candidates, and a random forest that removes false findings.
+"""Secret scan: candidates, and a random forest that removes false findings.
+
+Candidates are long tokens, and values of any length and characters that are assigned to a name
+such as password, key or token.
 
 The forest learns from labelled findings.  It looks at a candidate's length, its changes between
 kinds of characters, how much of it is made of words that its text also uses, the document's path,
@@ -22,6 +25,9 @@ from casetrends.llm.common import stored
 
 TRAINING_ROWS = 10_000
 _VALUE = re.compile(r"[A-Za-z0-9_/+=.-]{20,}")
+_NAME = re.compile(r"""(?<![\w.-])([\w.-]++)["'`]?[^\S\n]*+(?:=>|:=|==?|:)[^\S\n]*+(?:(?i:bearer|basic)[^\S\n]++)?""")
+_SECRET_NAME = re.compile(r"pass|pwd|secret|token|key|auth|credential", re.IGNORECASE)
+_GIVEN = re.compile(r"""(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])++)\1|["'`]?(?P<plain>[^\s"'`]\S*)""")
 _WORD = re.compile(r"[a-z]{3,}")
 _ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
 _NAMES = {"token", "key", "secret", "password", "passwd", "pwd", "api", "auth", "bearer", "credential"}
@@ -58,21 +64,42 @@ def value_features(text: str, start: int, end: int, path: str, words: set[str])
             float(path.count("/")), float(bool(set(_WORD.findall(path.lower())) & _HARMLESS))]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Long tokens and assigned values; of two with the same start the longer one counts.
+
+    A value ends at its closing quote, or at white space if it has none.
+    """
+    spans = dict(m.span() for m in _VALUE.finditer(text))
+    for name in _NAME.finditer(text):
+        if _SECRET_NAME.search(name[1]) and (given := _GIVEN.match(text, name.end())):
+            start, end = given.span("quoted" if given["quoted"] else "plain")
+            spans[start] = max(end, spans.get(start, 0))
+    return sorted(spans.items())
+
+
+def _outside(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with a space in place of every candidate."""
+    parts, at = [], 0
+    for start, end in spans:
+        parts.append(text[at:start])
+        at = max(at, end)
+    return " ".join([*parts, text[at:]])
+
+
 def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc_id, text, path in zip(batch["doc_id"], batch["text"], batch["path"]):
-            spans = [m.span() for m in _VALUE.finditer(text)] if text else []
+            spans = candidate_spans(text) if text else []
             if spans:
-                shortened = _VALUE.sub(" ", text).lower()
-                words = set(_WORD.findall(shortened))
+                words = set(_WORD.findall(_outside(text, spans).lower()))
                 rows += [(doc_id, s, e, text[max(0, s - 40):s], text[s:e],
                           value_features(text, s, e, path or "", words)) for s, e in spans]
         yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "before", "value", "features"])
 
 
 def candidates(docs: DataFrame, path: str) -> DataFrame:
-    """Tokens of 20 characters or more: (doc_id, start, end, before, value, features).
+    """Long tokens and assigned values: (doc_id, start, end, before, value, features).
 
     ``path`` names the column that says where a document comes from.
     """

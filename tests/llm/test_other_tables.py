@@ -69,6 +69,14 @@ def test_false_findings_are_removed(spark):
     assert len(got) == 300 and all(r["secret"] == bool(r["doc_id"] % 2) for r in got)
 
 
+def test_short_and_broken_up_values_are_candidates():
+    """Made-up passwords and keys."""
+    said = ('password = "p@ss w!9"\n{"api_key": "a#1$b"} db?x=1;pwd=s3c!ret next\nAuthorization: Bearer ab.c1\n'
+            "DB_PASSWORD='it\\'s'\ncolour = red, token:\nsee " + "a1" * 12 + ' secret="' + "b2" * 12 + '!$x"')
+    found = [said[s:e] for s, e in secret_scan.candidate_spans(said)]
+    assert found == ["p@ss w!9", "a#1$b", "s3c!ret", "ab.c1", "it\\'s", "a1" * 12, "b2" * 12 + "!$x"]
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     """Made-up rows: repeated ones stay, and missing ids break nothing."""
     vectors = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (None, [0.0, 1.0]), (None, None)]
