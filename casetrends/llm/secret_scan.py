@@ -54,11 +54,10 @@ def value_features(text: str, start: int, end: int, path: str, words: set[str])
     kinds = Counter(map(_kind, value))
     before, after = text[max(0, start - 40):start], text[end:end + 20]
     near = set(_WORD.findall(f"{before} | {after}".lower()))
-    counts = Counter(value[:4096])
-    size = sum(counts.values())
+    counts = Counter(value)
     return [float(len(value)), *(kinds[k] / len(value) for k in range(4)),
             sum(_kind(a) != _kind(b) for a, b in zip(value, value[1:])) / len(value),
-            -sum(n / size * math.log2(n / size) for n in counts.values()),
+            -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values()),
             _covered(value.lower(), words), float(bool(_ASSIGNED.search(before))),
             float(bool(near & _NAMES)), float(bool(near & _HARMLESS)),
             float(path.count("/")), float(bool(set(_WORD.findall(path.lower())) & _HARMLESS))]

@@ -77,6 +77,11 @@ def test_short_and_broken_up_values_are_candidates():
     assert found == ["p@ss w!9", "a#1$b", "s3c!ret", "ab.c1", "it\\'s", "a1" * 12, "b2" * 12 + "!$x"]
 
 
+def test_entropy_counts_the_whole_value():
+    value = "a" * 5000 + "b" * 5000
+    assert secret_scan.value_features(value, 0, len(value), "", set())[6] == 1
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     """Made-up rows: repeated ones stay, and missing ids break nothing."""
     vectors = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (None, [0.0, 1.0]), (None, None)]
