@@ -114,8 +114,9 @@ def county_trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 8, s
 
     Distributed k-means (Spark ML) run to convergence (zero tolerance), so
     each centroid is the mean of its members and each county sits with its
-    nearest centroid.  A run that leaves a cluster empty is repeated with
-    the next seed.
+    nearest centroid.  A run that leaves a cluster empty or has not converged
+    after ``max_iter`` iterations is repeated with the next seed; if every
+    attempt ends so, a RuntimeError is raised.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -123,16 +124,16 @@ def county_trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 8, s
     features, names = weekly_rate_features(current_rows(spark, data_dir, ["state", "population"]))
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(features) \
         .select("uid", "features").cache()
-    result = None
     for attempt in range(attempts):
         model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
                        featuresCol="features", predictionCol="cluster").fit(vectors)
         assigned = model.transform(vectors)
         sizes = assigned.groupBy("cluster").count().count()
-        result = (model, assigned)
-        if sizes == k:
+        if sizes == k and model.summary.numIter < max_iter:
             break
-    model, assigned = result
+    else:
+        raise RuntimeError(f"no converged result with {k} filled clusters in {attempts} attempts "
+                           f"of up to {max_iter} iterations")
     centers = model.clusterCenters()
     centroid = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
     from pyspark.ml.functions import vector_to_array

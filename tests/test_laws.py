@@ -328,3 +328,9 @@ def test_sample_size_per_state_within_bound(spark):
     for state, total in n.items():
         expected = total * 0.05
         assert abs(chosen.get(state, 0) - expected) <= max(3, 3 * math.sqrt(expected))
+
+
+def test_clusters_that_do_not_converge_are_an_error(spark, sf001):
+    assert models.county_trajectory_clusters(spark, sf001).select("cluster").distinct().count() == 8
+    with pytest.raises(RuntimeError):
+        models.county_trajectory_clusters(spark, sf001, max_iter=1, attempts=1)
