@@ -103,7 +103,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="casetrends-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
@@ -115,7 +114,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # Version of the table and checkpoint layout under the shared folder; tables
 # written with another layout are never read or overwritten.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def warehouse_dir(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> str:

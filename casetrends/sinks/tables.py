@@ -73,6 +73,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
     return df.select(*[f.name for f in schema.fields])
 
 
+def read_folders(spark: SparkSession, path: str, column: str, values: list) -> DataFrame | None:
+    """The partitions of some values, None if there are none; the rest of the table is not even listed."""
+    folders = [f"{path}/{column}={value}" for value in values]
+    found = [folder for folder in folders if path_exists(spark, folder)]
+    return spark.read.option("basePath", path).parquet(*found) if found else None
+
+
 def overwrite_dates(df: DataFrame, path: str, date_col: str, dates: list,
                     cluster_by: list[str] | None = None) -> None:
     """Rewrite the partitions of ``dates`` with the rows of ``df``.

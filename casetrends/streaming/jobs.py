@@ -158,7 +158,7 @@ def stream_quarantine_counts(spark: SparkSession, data_dir: str, warehouse: str
     create_if_absent(spark, table, QUARANTINE_COUNTS, ["req_date"])
 
     def handle(landing: FeedLanding, landed: LandedBatch) -> None:
-        msgs = landing.messages().where(F.col("req_date").isin(landed.req_dates))
+        msgs = landing.messages(landed.req_dates)
         counts = msgs.select("req_date", F.explode("reasons").alias("r")) \
             .groupBy("req_date", F.col("r.reason").alias("reason")) \
             .agg(F.sum("r.n").cast("bigint").alias("n")).where(F.col("n") > 0)
@@ -186,8 +186,7 @@ def stream_late_page_alerts(spark: SparkSession, data_dir: str, warehouse: str |
     create_if_absent(spark, table, PAGE_LAG, ["req_date"])
 
     def handle(landing: FeedLanding, landed: LandedBatch) -> None:
-        ok = landing.messages().where(F.col("req_date").isin(landed.req_dates)
-                                      & (F.col("status") == "ok"))
+        ok = landing.messages(landed.req_dates).where(F.col("status") == "ok")
         first = ok.groupBy("req_date", "page_no").agg(F.min("published_at").alias("first_ok_at"))
         lag = first.withColumn("lag_hours", hours_after_day_end(F.col("first_ok_at"),
                                                                 F.col("req_date")))
@@ -225,14 +224,20 @@ def _follow_archive(spark: SparkSession, data_dir: str, root: str, load: Callabl
                     handle: Callable[[FeedLanding, LandedBatch], None]) -> None:
     """Load the archive on the first run; later rebuild the report dates whose rows changed.
 
-    The marks of what was loaded are written last, so an interrupted load or rebuild starts over.
+    A load replaces live rows by archive rows, so every report date that the stream has landed is
+    rebuilt after it.  The marks of what was loaded are written last: without them, because this is
+    the first run or because a run was interrupted at any write, the next run starts over.
     """
     path = f"{root}/archive_marks"
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
     now = _archive_marks(spark, data_dir).checkpoint()
-    if not (path_exists(spark, f"{path}/_SUCCESS") and path_exists(spark, f"{root}/landing/messages")):
+    landing = FeedLanding(spark, f"{root}/landing")
+    landed = landing.report_dates()
+    if not (path_exists(spark, f"{path}/_SUCCESS") and landed):
         load()
+        if landed:
+            handle(landing, LandedBatch(landed, False, []))
         overwrite_table(now, path)
         return
     old = (spark.read.parquet(path).select("report_date", F.struct("landed", "latest").alias("old")))
@@ -240,7 +245,7 @@ def _follow_archive(spark: SparkSession, data_dir: str, root: str, load: Callabl
         ~F.struct("landed", "latest").eqNullSafe(F.col("old")))
     dates = sorted(r["report_date"] for r in changed.select("report_date").collect())
     if dates:
-        handle(FeedLanding(spark, f"{root}/landing"), LandedBatch(dates, False, []))
+        handle(landing, LandedBatch(dates, False, []))
         overwrite_table(now, path)
 
 

@@ -1,14 +1,18 @@
 """The landing store shared by the streaming jobs.
 
 Each micro-batch is checked once (``operators.feed.checked_messages``) and
-written in two parts, both partitioned by batch id so that a replayed batch
+written in three parts, all partitioned by batch id so that a replayed batch
 overwrites exactly what it wrote before:
 
 * ``messages``: one row per delivered message: ids, status, record count,
-  the report dates its records carry and its quarantine reasons.  Small: one
-  row per page version.
-* ``records``: the typed records of valid messages, also partitioned by
-  requested date so that reads for a few pages prune to a few folders.
+  the report dates its records carry and its quarantine reasons.
+* ``records``: the typed records of valid messages.
+* ``holders``: for each report date, the requested dates whose messages hold
+  records of it.
+
+Messages and records are also partitioned by requested date, holders by
+report date.  A batch opens only the folders of the dates it touches, however
+long the stream has run.
 
 Later reads deduplicate by ``msg_id``, so a message delivered in two batches
 counts once.
@@ -22,7 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.operators import feed as feed_ops
-from casetrends.sinks.tables import overwrite_partitions
+from casetrends.sinks.tables import overwrite_partitions, path_exists, read_folders
+
+# Folder of the holders of records without a readable report date.
+UNDATED = "none"
 
 
 class LandedBatch:
@@ -42,6 +49,7 @@ class FeedLanding:
         self.root = root.rstrip("/")
         self.messages_path = f"{self.root}/messages"
         self.records_path = f"{self.root}/records"
+        self.holders_path = f"{self.root}/holders"
         self.quarantine_path = f"{self.root}/quarantine"
         self.bad_records_path = f"{self.root}/bad_records"
 
@@ -76,7 +84,11 @@ class FeedLanding:
                 F.coalesce("report_dates", F.array().cast("array<date>")).alias("report_dates"),
                 F.coalesce("undated", F.lit(False)).alias("undated"),
                 reasons.alias("reasons"), F.lit(batch_id).alias("batch_id"))
-            overwrite_partitions(index, self.messages_path, ["batch_id"])
+            overwrite_partitions(index, self.messages_path, ["req_date", "batch_id"])
+            holders = records.select(
+                F.coalesce(F.col("report_date").cast("string"), F.lit(UNDATED)).alias("holds"),
+                "req_date", F.lit(batch_id).alias("batch_id")).distinct()
+            overwrite_partitions(holders, self.holders_path, ["holds", "batch_id"])
             overwrite_partitions(records.withColumn("batch_id", F.lit(batch_id)),
                                  self.records_path, ["req_date", "batch_id"])
             overwrite_partitions(records.where(F.size("bad_fields") > 0)
@@ -86,58 +98,49 @@ class FeedLanding:
                 checked.where(broken).select("msg_id", "req_date", "page_no", "published_at",
                                              "status", "data")
                 .withColumn("batch_id", F.lit(batch_id)), self.quarantine_path, ["batch_id"])
+            pages = checked.where(F.col("status") == "ok").select("req_date", "page_no").distinct().collect()
             req_dates = sorted(r["req_date"] for r in
                                checked.select("req_date").distinct().collect())
         finally:
             checked.unpersist()
-        pages = self.spark.read.parquet(self.messages_path) \
-            .where((F.col("batch_id") == batch_id) & (F.col("status") == "ok")) \
-            .select("req_date", "page_no").distinct()
-        versions = self.messages().join(pages, ["req_date", "page_no"], "left_semi")
+        if not pages:
+            return LandedBatch([], False, req_dates)
+        versions = self.messages(sorted({p["req_date"] for p in pages})).join(
+            self.spark.createDataFrame(pages), ["req_date", "page_no"], "left_semi")
         touched = versions.select(F.explode("report_dates").alias("d")).distinct()
         undated = versions.where("undated").limit(1).count() > 0
         return LandedBatch(sorted(r["d"] for r in touched.collect()), undated, req_dates)
 
     # -- reading ---------------------------------------------------------
-    def messages(self) -> DataFrame:
-        """All landed messages, one row per msg_id."""
-        raw = self.spark.read.parquet(self.messages_path)
+    def messages(self, req_dates: list[dt.date] | None = None) -> DataFrame:
+        """Landed messages, one row per msg_id, optionally only of some requested dates."""
+        raw = read_folders(self.spark, self.messages_path, "req_date", req_dates) if req_dates else None
+        if raw is None:
+            raw = self.spark.read.parquet(self.messages_path).where(F.lit(req_dates is None))
         return raw.groupBy("msg_id").agg(*[F.any_value(c).alias(c) for c in (
             "req_date", "page_no", "published_at", "status", "record_count", "report_dates",
             "undated", "reasons")])
 
-    def current_messages(self) -> DataFrame:
-        """(req_date, page_no, msg_id, published_at) of each page's current version."""
-        return feed_ops.current_versions(self.messages())
-
     def records(self, req_dates: list[dt.date] | None = None) -> DataFrame:
-        """Landed records, optionally only of some requested dates (partition pruned)."""
-        raw = self.spark.read.parquet(self.records_path)
-        if req_dates is not None:
-            raw = raw.where(F.col("req_date").isin(req_dates))
+        """Landed records, optionally only of some requested dates."""
+        raw = read_folders(self.spark, self.records_path, "req_date", req_dates) if req_dates else None
+        if raw is None:
+            raw = self.spark.read.parquet(self.records_path).where(F.lit(req_dates is None))
         return raw.dropDuplicates(["msg_id", "position"]).drop("batch_id")
 
-    def current_records(self, report_dates: list[dt.date] | None = None,
-                        undated: bool = False) -> DataFrame:
-        """Records of current messages.
-
-        With ``report_dates``, only records carrying those dates (plus the
-        undated ones when ``undated``); the message index finds the messages
-        holding them, so only their requested-date folders are read.
-        """
-        current = self.current_messages()
-        if report_dates is None:
-            return self.records().join(current.select("msg_id"), "msg_id", "left_semi")
-        wanted = F.array(*[F.lit(d) for d in report_dates]) if report_dates \
-            else F.array().cast("array<date>")
-        hit = F.arrays_overlap("report_dates", wanted)
-        if undated:
-            hit = hit | F.col("undated")
-        holders = self.messages().where(hit).select("msg_id", "req_date") \
-            .join(current.select("msg_id"), "msg_id", "left_semi")
-        req_dates = [r["req_date"] for r in holders.select("req_date").distinct().collect()]
+    def report_dates(self) -> list[dt.date]:
+        """Every report date that landed records carry; bounded by the calendar."""
+        if not path_exists(self.spark, self.holders_path):
+            return []
+        held = self.spark.read.parquet(self.holders_path).select(F.col("holds").cast("string")).distinct()
+        return sorted(dt.date.fromisoformat(r["holds"]) for r in held.collect() if r["holds"] != UNDATED)
+
+    def current_records(self, report_dates: list[dt.date], undated: bool = False) -> DataFrame:
+        """Records of current messages that carry some report dates, with ``undated`` also none."""
+        held = read_folders(self.spark, self.holders_path, "holds", [*report_dates, *([UNDATED] if undated else [])])
+        req_dates = [r["req_date"] for r in held.select("req_date").distinct().collect()] if held else []
+        current = feed_ops.current_versions(self.messages(req_dates))
         keep = F.col("report_date").isin(report_dates) if report_dates else F.lit(False)
         if undated:
             keep = keep | F.col("report_date").isNull()
-        return (self.records(req_dates).join(holders.select("msg_id"), "msg_id", "left_semi")
-                .where(keep))
+        return self.records(req_dates).where(keep).join(current.select("msg_id"), "msg_id", "left_semi")

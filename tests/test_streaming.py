@@ -188,3 +188,28 @@ def test_stream_writes_quarantined_messages_and_records(spark, sf001, topic, scr
     bad = feed_ops.message_records(checked).where(F.size("bad_fields") > 0)
     landed = spark.read.parquet(root + "/bad_records").dropDuplicates(["msg_id", "position"])
     assert landed.count() == bad.count()
+
+
+@pytest.mark.parametrize("job", [jobs.stream_county_upsert, jobs.daily_refresh_stream])
+def test_failed_write_of_the_marks_loses_no_live_rows(spark, sf001, topic, scratch, monkeypatch, tmp_path_factory, job):
+    """The archive gains rows of a streamed date, and the run that takes them over dies at its last write."""
+    before, after, fresh = (str(tmp_path_factory.mktemp(name)) for name in ("before", "after", "fresh"))
+    landed = read_county_reports(spark, sf001)
+    late = landed.where("date >= '2021-04-04'").withColumn("date", F.lit("2021-04-06"))
+    for folder, reports in ((before, landed), (after, landed.unionByName(late))):
+        reports.write.parquet(f"{folder}/county_reports.parquet")
+        read_state_geo(spark, sf001).write.parquet(f"{folder}/state_geo.parquet")
+    run_job = lambda data, warehouse: job(spark, data, warehouse=warehouse, topic_dir=topic[0], file_glob="*.parquet")
+    run_job(before, scratch)
+    real = jobs.overwrite_table
+
+    def failing(df, path, *args):
+        real(df.limit(0), path, *args)
+        os.remove(f"{path}/_SUCCESS")
+        raise RuntimeError("simulated loss while the marks are written")
+
+    monkeypatch.setattr(jobs, "overwrite_table", failing)
+    with pytest.raises(RuntimeError):
+        run_job(after, scratch)
+    monkeypatch.setattr(jobs, "overwrite_table", real)
+    assert rows(run_job(after, scratch)) == rows(run_job(after, fresh))
