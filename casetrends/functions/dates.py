@@ -52,6 +52,11 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def week_start(day: Column) -> Column:
     """The Monday of the Monday-to-Sunday week holding ``day``."""
     return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)).cast("int"))

@@ -469,3 +469,17 @@ COUNTY_RECORD_QUARANTINE_SQL = r"""WITH r AS (
   FROM county_reports
 )
 SELECT * FROM r WHERE len(reasons) > 0"""
+
+# Logged messages of the streamed dates and stream messages without a partner within 24 hours.
+PUBLISH_MATCHING_SQL = """
+WITH a AS (SELECT * FROM fetch_attempts WHERE msg_id IS NOT NULL AND req_date >= DATE '2021-04-05'),
+     m AS (SELECT msg_id, any_value(req_date) AS req_date, any_value(page_no) AS page_no,
+                  any_value(published_at) AS published_at FROM feed_messages GROUP BY msg_id)
+SELECT 'undelivered' AS issue, attempt_id, msg_id, req_date, page_no, attempted_at AS at
+FROM a WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.msg_id = a.msg_id
+    AND m.published_at BETWEEN a.attempted_at - INTERVAL 24 HOUR AND a.attempted_at + INTERVAL 24 HOUR)
+UNION ALL
+SELECT 'unlogged', NULL, msg_id, req_date, page_no, published_at
+FROM m WHERE NOT EXISTS (SELECT 1 FROM a WHERE m.msg_id = a.msg_id
+    AND m.published_at BETWEEN a.attempted_at - INTERVAL 24 HOUR AND a.attempted_at + INTERVAL 24 HOUR)
+"""

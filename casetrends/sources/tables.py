@@ -52,14 +52,19 @@ def read_state_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_geo")
 
 
-def stream_feed_messages(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """The message topic as a stream: Parquet files arriving in ``folder``.
+def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a stream: Parquet files arriving in ``folder``.
 
-    Only files whose names match ``file_glob`` are read, so the topic can
-    share a folder with other tables.
+    Only files whose names match ``file_glob`` (default: the table's own file) are read, so the
+    topic can share a folder with other tables.  Where that name is a folder, its files are read.
     """
-    reader = spark.readStream.schema(schemas.FEED_MESSAGES).option("pathGlobFilter", file_glob)
+    from casetrends.sinks.tables import path_exists
+
+    file_glob = file_glob or f"{name}.parquet"
+    if path_exists(spark, f"{folder}/{file_glob}", folder=True):
+        folder, file_glob = f"{folder}/{file_glob}", "*.parquet"
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

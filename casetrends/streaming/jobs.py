@@ -25,7 +25,7 @@ from casetrends.plans.common import current_rows, lookup, table_dir
 from casetrends.session import apply_job_conf, ensure_checkpoint_dir
 from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
                                      overwrite_table, path_exists, read_partitioned, read_present)
-from casetrends.sources.tables import read_county_reports, stream_feed_messages
+from casetrends.sources.tables import read_county_reports, stream_table
 from casetrends.streaming.landing import FeedLanding, LandedBatch
 
 TOPIC_FILES = "feed_messages.parquet"
@@ -49,9 +49,7 @@ def run_feed_stream(spark: SparkSession, root: str, topic_dir: str, file_glob: s
         landed = landing.land(batch, batch_id)
         handler(landing, landed)
 
-    if path_exists(spark, f"{topic_dir}/{file_glob}", folder=True):  # the topic is a folder of part files
-        topic_dir, file_glob = f"{topic_dir}/{file_glob}", "*.parquet"
-    stream = stream_feed_messages(spark, topic_dir, file_glob, max_files_per_trigger)
+    stream = stream_table(spark, topic_dir, "feed_messages", file_glob, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
