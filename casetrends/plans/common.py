@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrends.functions.dates import as_date, report_text_between
+from casetrends.functions.dates import as_date, report_date_of, report_text_between
 
 from casetrends.operators.county import HISTORY_CARRY, county_current, report_dates
 from casetrends.operators.geo import checked_lookup
@@ -58,11 +58,31 @@ def history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup_state_daily(current_rows(spark, data_dir, HISTORY_CARRY)).checkpoint(eager=True)
 
 
+def window_history(spark: SparkSession, data_dir: str, as_of, window: int = 14) -> DataFrame:
+    """State history of the ``window`` latest history dates up to ``as_of``, checkpointed.
+
+    Reads those dates of the archive alone.  Should one of them have no row with a state, the window
+    reaches further back, and the whole history is read.
+    """
+    ensure_checkpoint_dir(spark)
+    history = rollup_state_daily(window_rows(spark, data_dir, as_of, window)).checkpoint()
+    earlier = history.where(F.col("date") < F.lit(as_date(as_of))).select("date").distinct().count()
+    return history if earlier >= window - 1 else history_rows(spark, data_dir)
+
+
 def archive_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct report dates of the current county rows (column ``date``)."""
     return report_dates(read_county_reports(spark, data_dir))
 
 
+def archive_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and latest landing time per report date: they change when rows land."""
+    return (read_county_reports(spark, data_dir)
+            .groupBy(report_date_of(F.col("date")).alias("report_date"))
+            .agg(F.count("*").alias("landed"), F.max("ingested_at").alias("latest"))
+            .where("report_date is not null"))
+
+
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, conflict-checked area lookup, broadcast when small."""
     return checked_lookup(read_state_geo(spark, data_dir))

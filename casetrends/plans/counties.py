@@ -16,7 +16,7 @@ from casetrends.operators.series import (county_spans, expanded_spans, previous_
                                          report_calendar)
 from casetrends.operators.snapshot import state_snapshot
 from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, current_rows, history_rows,
-                                     lookup, table_dir, window_rows)
+                                     lookup, table_dir, window_history, window_rows)
 from casetrends.sinks.tables import overwrite_table
 from casetrends.sources.tables import read_county_reports
 
@@ -95,7 +95,7 @@ def hotspot_counties(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      factor: float = 2.0, min_cases: int = 50) -> DataFrame:
     """Counties whose window rate is at least ``factor`` times their state's."""
     counties = county_window_totals(spark, data_dir, as_of)
-    states = state_snapshot(history_rows(spark, data_dir), lookup(spark, data_dir), as_of) \
+    states = state_snapshot(window_history(spark, data_dir, as_of), lookup(spark, data_dir), as_of) \
         .select("state", F.col("active_idx").alias("state_active_idx"))
     joined = counties.join(states, "state")
     hot = joined.where(F.col("active_idx").isNotNull()
@@ -173,7 +173,7 @@ def county_trend_slopes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     from casetrends.operators.windows import trailing_dates
     from casetrends.functions.dates import as_date
 
-    current = current_rows(spark, data_dir, ["state"])
+    current = window_rows(spark, data_dir, as_of, window)
     members = trailing_dates(archive_dates(spark, data_dir), as_of, window)
     points = (current.join(members.withColumnRenamed("date", "report_date"), "report_date",
                            "left_semi")

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from casetrends.functions.dates import (as_date, day_spine, hours_after_day_end, report_date_of,
                                         report_text_between)
-from casetrends.functions.messages import encode_records
+from casetrends.functions.messages import KNOWN_FIELDS, encode_records, field_types
 from casetrends.operators import feed as feed_ops
 from casetrends.operators.county import HISTORY_CARRY
 from casetrends.operators.geo import trim_spaces
 from casetrends.operators.history import rollup_state_daily
 from casetrends.operators.ranking import positions
 from casetrends.operators.snapshot import snapshot_columns, state_snapshot
-from casetrends.plans.common import current_rows, lookup, table_dir
-from casetrends.session import apply_job_conf
+from casetrends.plans.common import current_rows, lookup, table_dir, window_history
+from casetrends.session import apply_job_conf, ensure_checkpoint_dir
 from casetrends.sinks.tables import overwrite_partitions, overwrite_table
 from casetrends.sources.tables import read_county_reports, read_feed_messages, read_state_geo
 
@@ -27,6 +27,12 @@ def checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.checked_messages(read_feed_messages(spark, data_dir))
 
 
+def stored_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked messages without their payload, decoded once and stored for jobs that read them repeatedly."""
+    ensure_checkpoint_dir(spark)
+    return checked(spark, data_dir).withColumn("payload", F.xxhash64("data")).drop("data").checkpoint()
+
+
 def message_validation(spark: SparkSession, data_dir: str, warehouse: str | None = None
                        ) -> DataFrame:
     """Classify every distinct message as ok, empty or broken (with the reason).
@@ -34,8 +40,10 @@ def message_validation(spark: SparkSession, data_dir: str, warehouse: str | None
     Every message that is not 'ok' is written to a quarantine folder with
     its status, for monitoring and reprocessing.
     """
+    ensure_checkpoint_dir(spark)
+    data = F.when(F.col("status") != "ok", F.col("data")).alias("data")
     out = checked(spark, data_dir).select("msg_id", "req_date", "page_no", "published_at",
-                                          "deliveries", "status", "record_count", "data")
+                                          "deliveries", "status", "record_count", data).checkpoint()
     path = table_dir(spark, data_dir, "message_quarantine", warehouse)
     overwrite_table(out.where(F.col("status") != "ok").drop("record_count"), path)
     return out.drop("data")
@@ -43,7 +51,7 @@ def message_validation(spark: SparkSession, data_dir: str, warehouse: str | None
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every valid message, all versions kept, with the batch label."""
-    records = feed_ops.message_records(checked(spark, data_dir))
+    records = feed_ops.message_records(stored_checks(spark, data_dir))
     labels = records.where(F.col("position") == 0) \
         .select("msg_id", F.col("report_date").alias("batch_label"))
     return records.join(labels, "msg_id", "left").select(
@@ -75,7 +83,7 @@ def page_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_county_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current county row per (uid, report_date) from the stream alone."""
-    return feed_ops.live_rows(feed_ops.current_records(checked(spark, data_dir)))
+    return feed_ops.live_rows(feed_ops.current_records(stored_checks(spark, data_dir)))
 
 
 def payload_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +139,9 @@ def message_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counties whose counts differ between a page's first and current valid versions."""
-    msgs = checked(spark, data_dir).where(F.col("status") == "ok")
+    msgs = stored_checks(spark, data_dir).where(F.col("status") == "ok")
     pages = msgs.groupBy("req_date", "page_no").agg(
-        F.count_distinct("data").alias("payloads"),
+        F.count_distinct("payload").alias("payloads"),
         F.min(F.struct("published_at", "msg_id")).alias("f"),
         F.max(F.struct("published_at", "msg_id")).alias("c")).where(F.col("payloads") >= 2)
     ends = pages.select("req_date", "page_no", F.col("f.msg_id").alias("first_id"),
@@ -275,8 +283,7 @@ def adhoc_day_snapshot(spark: SparkSession, data_dir: str, day="2021-04-05") ->
         read_feed_messages(spark, data_dir).where(F.col("req_date") == d))
     records = feed_ops.current_records(msgs).withColumn("report_date", F.lit(d))
     batch = rollup_state_daily(records)
-    history = rollup_state_daily(
-        current_rows(spark, data_dir, HISTORY_CARRY, last=d - dt.timedelta(days=1)))
+    history = window_history(spark, data_dir, d).where(F.col("date") < F.lit(d))
     return snapshot_columns(state_snapshot(history.unionByName(batch), lookup(spark, data_dir), d))
 
 
@@ -296,3 +303,27 @@ def county_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             .distinct().withColumn("live", F.lit(True)))
     return (archive.join(live, keys, "full").where("archived is null or live is null")
             .select(*keys, F.when(F.col("archived"), "stream").otherwise("archive").alias("missing_from")))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the records of each requested date carry, and with which JSON types."""
+    apply_job_conf(spark)
+    messages = feed_ops.distinct_messages(read_feed_messages(spark, data_dir))
+    fields = messages.select("req_date", F.explode(field_types("data")).alias("f")).select("req_date", "f.*")
+    return fields.groupBy("req_date", "field", "json_type").agg(F.sum("records").alias("records")).withColumn(
+        "known", F.col("field").isin(KNOWN_FIELDS))
+
+
+def archive_change_export(spark: SparkSession, data_dir: str, copied_at: str = "2021-04-12T12:00:00Z") -> DataFrame:
+    """Records that the stream's archive gained and lost since ``copied_at``, repeated ones included.
+
+    Records of the old archive count as -1 and those of the new one as 1, so one sum per distinct
+    record tells what changed.
+    """
+    messages = stored_checks(spark, data_dir)
+    then = F.lit(copied_at).cast("timestamp")
+    columns = ["req_date", "page_no", *feed_ops.RECORD_COLUMNS]
+    sides = [feed_ops.current_records(side).select(*columns, F.lit(sign).alias("sign"))
+             for side, sign in ((messages, 1), (messages.where(F.col("published_at") <= then), -1))]
+    moved = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("sign").alias("n")).where("n <> 0")
+    return moved.select(F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies"), *columns)

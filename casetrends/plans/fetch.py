@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetrends.functions.dates import hours_after_day_end, utc_hour
 from casetrends.functions.indices import safe_ratio
-from casetrends.plans.feed import checked
+from casetrends.plans.feed import checked, stored_checks
 from casetrends.session import apply_job_conf
 from casetrends.sources.tables import read_feed_messages, read_fetch_attempts
 
@@ -88,7 +88,7 @@ def stream_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     Missing pages come from an anti-join; only those (normally few) are
     gathered into the per-date array.
     """
-    msgs = checked(spark, data_dir)
+    msgs = stored_checks(spark, data_dir)
     dates = msgs.select("req_date").distinct()
     expected = _attempts(spark, data_dir).select("req_date", "page_no").distinct() \
         .join(dates, "req_date", "left_semi")

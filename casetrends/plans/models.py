@@ -4,86 +4,91 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from bisect import bisect_right
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import MICROS_PER_DAY, as_date, week_start
 from casetrends.operators.county import with_report_date
-from casetrends.operators.windows import ranked_dates
 from casetrends.plans.common import current_rows, history_rows
 from casetrends.sources.tables import read_county_reports
 
 
-def _explode_dates(rows: list) -> Column:
-    """A literal array of (date, h) structs; ``rows`` is bounded by the horizon."""
-    return F.explode(F.array(*[F.struct(F.lit(r["date"]).alias("date"),
-                                        F.lit(r["h"]).alias("h")) for r in rows]))
-
-
 # --------------------------------------------------------------------------
 # State case forecast
 # --------------------------------------------------------------------------
 
-def _level_and_trend(dated: DataFrame, cut_rank: int) -> DataFrame:
-    """Per state: mean of its last 7 rows up to the cut, and of the 7 rows before."""
-    rows = dated.where(F.col("rank") <= cut_rank)
-    w = Window.partitionBy("state").orderBy(F.col("date").desc())
-    recent = rows.withColumn("back", F.row_number().over(w)).where(F.col("back") <= 14)
-    return recent.groupBy("state").agg(
-        F.avg(F.when(F.col("back") <= 7, F.col("confirmed_daily"))).alias("level"),
-        F.avg(F.when(F.col("back") > 7, F.col("confirmed_daily"))).alias("previous"))
-
-
-def _forecasts(levels: DataFrame, targets: list, damping: float) -> DataFrame:
-    """Level plus a damped weekly trend, floored at 0; ``damping = 0`` is the 7-row mean."""
-    if not targets:
-        return levels.select("state", F.lit(None).cast("date").alias("date"),
-                             F.lit(0).alias("h"), F.lit(0.0).alias("forecast")).limit(0)
-    slope = (F.col("level") - F.coalesce(F.col("previous"), F.col("level"))) / 7.0
-    value = F.col("level") + F.lit(damping) * slope * (F.col("t.h") + 3)
-    return levels.select("state", "level", "previous", _explode_dates(targets).alias("t")) \
-        .select("state", F.col("t.date").alias("date"), F.col("t.h").alias("h"),
-                F.greatest(value, F.lit(0.0)).alias("forecast"))
-
-
-def state_case_forecast(spark: SparkSession, data_dir: str, cutoff="2021-03-21",
-                        horizon: int = 14, dampings=(0.0, 0.25, 0.5, 1.0)) -> DataFrame:
-    """Forecast each state's new cases for the 14 report dates after ``cutoff``.
-
-    Only history up to the cutoff is used.  Candidates (the seven-row mean
-    with increasingly strong damped trends) are scored on the ``horizon``
-    dates before the cutoff, fitted on what preceded them; the candidate with
-    the lowest mean absolute error across all states is applied at the cutoff.
+HORIZON = 14
+DAMPINGS = (0.0, 0.25, 0.5, 1.0)
+# A trend is used only if it beat the plain mean by this share in each of the latest periods.
+TRIALS, LEAST_GAIN = 6, 0.05
+
+
+def _levels(history: DataFrame, cuts: list[dt.date]) -> DataFrame:
+    """Per cut and state: mean of its last 7 rows up to the cut, and of the 7 rows before."""
+    order = Window.partitionBy("state").orderBy("date")
+    means = history.select(
+        "state", "date", F.lead("date").over(order).alias("next_date"),
+        F.avg("confirmed_daily").over(order.rowsBetween(-6, 0)).alias("level"),
+        F.avg("confirmed_daily").over(order.rowsBetween(-13, -7)).alias("previous"))
+    held = F.filter(F.array(*map(F.lit, cuts)), lambda c: (c >= F.col("date")) & (F.col("next_date").isNull() | (c < F.col("next_date"))))
+    return means.select("state", "level", "previous", F.explode(held).alias("cut"))
+
+
+def forecasts(history: DataFrame, cuts: list[dt.date], horizon: int = HORIZON) -> DataFrame:
+    """Forecasts (cut, h, state, date, forecast, naive) for the ``horizon`` history dates after each cut.
+
+    A forecast is the mean of the state's last 7 rows plus a damped trend.  How strong the trend is,
+    none included, is decided for each cut by how the candidates did on the ``TRIALS`` periods
+    before it; nothing after a cut influences its forecasts.  ``naive`` is the mean alone.  Cuts and
+    dates are bounded by the calendar.
     """
-    cut = as_date(cutoff)
-    history = history_rows(spark, data_dir)
-    ranked = ranked_dates(history.select("date")).cache()
-    dated = history.join(ranked, "date")
-    cut_rank = ranked.where(F.col("date") <= F.lit(cut)).agg(F.max("rank")).first()[0] or 0
-    train = dated.where(F.col("rank") <= cut_rank).cache()
-
-    def target_list(lo: int) -> list:
-        return [{"date": r["date"], "h": r["rank"] - lo}
-                for r in ranked.where((F.col("rank") > lo) & (F.col("rank") <= lo + horizon))
-                .collect()]
-
-    best = 0.0
-    val_cut = cut_rank - horizon
-    if val_cut > 7:
-        val_targets = target_list(val_cut)
-        val_levels = _level_and_trend(train, val_cut)
-        actual = train.select("state", "date", "confirmed_daily")
-        scores = []
-        for damping in dampings:
-            err = _forecasts(val_levels, val_targets, damping).join(actual, ["state", "date"]) \
-                .agg(F.avg(F.abs(F.col("forecast") - F.col("confirmed_daily")))).first()[0]
-            scores.append((math.inf if err is None else err, damping))
-        best = min(scores)[1]
-    return _forecasts(_level_and_trend(train, cut_rank), target_list(cut_rank), best).select(
+    spark = history.sparkSession
+    dates = sorted(r["date"] for r in history.select("date").distinct().collect())
+    rank = {cut: bisect_right(dates, cut) for cut in cuts}
+    trials = {cut: [dates[k - 1] for k in range(rank[cut] - horizon, horizon, -horizon)][:TRIALS] for cut in cuts}
+    every = sorted({*cuts, *(t for tried in trials.values() for t in tried)})
+    if not every:
+        every = [dt.date.min]
+    targets = [(cut, h, date) for cut in every
+               for h, date in enumerate(dates[bisect_right(dates, cut):][:horizon], 1)]
+    slope = (F.col("level") - F.coalesce("previous", "level")) / 7.0
+    tried = _levels(history, every).join(spark.createDataFrame(targets, "cut date, h int, date date"), "cut").select(
+        "cut", "h", "state", "date", F.col("level").alias("naive"), F.explode(F.array(*[
+            F.struct(F.lit(d).alias("damping"), F.greatest(F.col("level") + d * slope * (F.col("h") + 3), F.lit(0.0)).alias("forecast"))
+            for d in DAMPINGS])).alias("f")).select("cut", "h", "state", "date", "naive", "f.*")
+    errors = {(r["cut"], r["damping"]): r["error"] for r in tried.join(history, ["state", "date"]).groupBy("cut", "damping").agg(
+        F.avg(F.abs(F.col("forecast") - F.col("confirmed_daily"))).alias("error")).collect()}
+
+    def best(cut: dt.date) -> float:
+        sure = [d for d in DAMPINGS[1:] if len(trials[cut]) == TRIALS and all(
+            errors[t, d] <= (1 - LEAST_GAIN) * errors[t, 0.0] for t in trials[cut])]
+        return min(sure, key=lambda d: sum(errors[t, d] for t in trials[cut]), default=0.0)
+    chosen = spark.createDataFrame([(cut, best(cut)) for cut in cuts], "cut date, damping double")
+    return tried.join(chosen, ["cut", "damping"]).select("cut", "h", "state", "date", "forecast", "naive")
+
+
+def state_case_forecast(spark: SparkSession, data_dir: str, cutoff="2021-03-21", horizon: int = HORIZON) -> DataFrame:
+    """Each state's new cases on the ``horizon`` history dates after ``cutoff``, from earlier rows only."""
+    return forecasts(history_rows(spark, data_dir), [as_date(cutoff)], horizon).select(
         "state", "date", F.col("forecast").alias("forecast_confirmed"))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, least_before: int = 28) -> DataFrame:
+    """Mean error per day ahead of the forecasts from each month's first day, and of the plain mean."""
+    history = history_rows(spark, data_dir)
+    dates = sorted(r["date"] for r in history.select("date").distinct().collect())
+    firsts = sorted({d.replace(day=1) for d in dates})
+    cuts = [c for c in firsts if bisect_right(dates, c) >= least_before and len(dates) - bisect_right(dates, c) >= HORIZON]
+    actual = history.select("state", "date", "confirmed_daily")
+
+    def error(column: str) -> Column:
+        return F.avg(F.abs(F.col(column) - F.col("confirmed_daily")))
+    return forecasts(history, cuts).join(actual, ["state", "date"], "left").groupBy(F.col("cut").alias("cutoff"), F.col("h").alias("horizon")).agg(
+        F.count("confirmed_daily").alias("states"), error("forecast").alias("mae_forecast"), error("naive").alias("mae_naive"))
+
+
 # --------------------------------------------------------------------------
 # County trajectory clusters
 # --------------------------------------------------------------------------
@@ -325,7 +330,7 @@ def reporting_delay_profile(spark: SparkSession, data_dir: str, today="2021-04-0
     final counts, and how many dates contributed.
     """
     day = as_date(today)
-    delays = county_reporting_delays(spark, data_dir, max_lag)
+    delays = county_reporting_delays(spark, data_dir, max_lag, until=day)
     age = (F.datediff(F.lit(day), F.col("report_date")) - 1).cast("int")
     final = delays.where((F.col("lag") == max_lag) & (age > max_lag)) \
         .select("report_date", F.col("known").alias("final"))

@@ -483,3 +483,51 @@ SELECT 'unlogged', NULL, msg_id, req_date, page_no, published_at
 FROM m WHERE NOT EXISTS (SELECT 1 FROM a WHERE m.msg_id = a.msg_id
     AND m.published_at BETWEEN a.attempted_at - INTERVAL 24 HOUR AND a.attempted_at + INTERVAL 24 HOUR)
 """
+
+MONTHLY_TOTALS_SQL = f"""
+WITH {CURRENT_ROWS_CTE}, m AS (
+  SELECT state, CAST(date_trunc('month', report_date) AS DATE) AS month, uid, confirmed_daily, deaths_daily
+  FROM current_rows WHERE state IS NOT NULL)
+SELECT CASE GROUPING(state, month) WHEN 0 THEN 'state_month' WHEN 1 THEN 'state' WHEN 2 THEN 'month' ELSE 'all' END AS level,
+       state, month, count(DISTINCT uid) AS counties,
+       CAST(coalesce(sum(confirmed_daily), 0) AS BIGINT) AS confirmed_daily,
+       CAST(coalesce(sum(deaths_daily), 0) AS BIGINT) AS deaths_daily
+FROM m GROUP BY GROUPING SETS ((state, month), (state), (month), ())
+"""
+
+CASE_ALLOCATION_SQL = f"""
+WITH {CURRENT_ROWS_CTE}, r AS (
+  SELECT *, coalesce(population > 0, false) AS placed FROM current_rows WHERE state IS NOT NULL),
+loose AS (
+  SELECT report_date, state, sum(population) FILTER (placed) AS residents,
+         coalesce(sum(confirmed_daily) FILTER (NOT placed), 0) AS c, coalesce(sum(deaths_daily) FILTER (NOT placed), 0) AS d
+  FROM r GROUP BY ALL)
+SELECT uid, report_date, state, population,
+       coalesce(confirmed_daily, 0) + CAST(c AS DOUBLE) * population / residents AS confirmed_allocated,
+       coalesce(deaths_daily, 0) + CAST(d AS DOUBLE) * population / residents AS deaths_allocated
+FROM r JOIN loose USING (report_date, state) WHERE placed
+"""
+
+# Exact numbers, which the stored summaries estimate.
+ACTIVE_COUNTIES_SQL = f"""
+WITH {CURRENT_ROWS_CTE}, dates AS (SELECT DISTINCT report_date FROM current_rows),
+spans AS (SELECT report_date, days FROM dates, (VALUES (7), (28), (90)) AS s(days)),
+active AS (SELECT report_date AS day, uid FROM current_rows WHERE confirmed_daily > 0)
+SELECT s.report_date, s.days, count(DISTINCT a.uid) AS counties
+FROM spans s LEFT JOIN active a ON a.day > s.report_date - s.days AND a.day <= s.report_date GROUP BY ALL
+"""
+
+FEED_OUTAGES_SQL = """
+WITH a AS (SELECT *, coalesce(http_status = 200 AND n_records > 0, false) AS got FROM fetch_attempts),
+b AS (SELECT *, count(*) FILTER (got) OVER w AS island, lag(attempted_at) OVER w AS before,
+             min(attempted_at) FILTER (got) OVER (ORDER BY attempted_at, attempt_id
+                                                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_data
+      FROM a WINDOW w AS (ORDER BY attempted_at, attempt_id)),
+c AS (SELECT *, sum(CASE WHEN attempted_at - before > INTERVAL 2 HOUR THEN 1 ELSE 0 END)
+                OVER (ORDER BY attempted_at, attempt_id) AS pauses FROM b)
+SELECT min(attempted_at) AS started_at, max(attempted_at) AS last_failed_at, min(next_data) AS recovered_at,
+       count(*) AS requests, count(DISTINCT (req_date, page_no)) AS pages,
+       count(*) FILTER (http_status = 200 AND n_records = 0) AS empties
+FROM c WHERE NOT got GROUP BY island, pauses
+HAVING max(attempted_at) - min(attempted_at) >= INTERVAL 1 HOUR
+"""

@@ -13,7 +13,7 @@ from casetrends.operators.county import HISTORY_CARRY, county_current
 from casetrends.operators.feed import checked_messages, current_records, live_rows
 from casetrends.operators.history import rollup_state_daily
 from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, history_rows, lookup,
-                                     table_dir)
+                                     table_dir, window_history)
 from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
                                      read_partitioned, read_present)
 from casetrends.session import apply_job_conf, ensure_checkpoint_dir
@@ -47,7 +47,8 @@ def state_snapshot_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """
     day = as_date(as_of)
     geo = lookup(spark, data_dir)
-    history = _history(spark, data_dir, history_table)
+    history = (_history(spark, data_dir, history_table) if history_table
+               else window_history(spark, data_dir, day))
     result = snap.state_snapshot(history, geo, day)
     path = _snapshot_table(spark, data_dir, warehouse)
     overwrite_dates(result, path, "date", [day], cluster_by=["state"])
@@ -58,7 +59,7 @@ def state_snapshot_query(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
                          ) -> DataFrame:
     """The snapshot as one lazy plan from the landed archive, writing nothing."""
     return snap.snapshot_columns(
-        snap.state_snapshot(history_rows(spark, data_dir), lookup(spark, data_dir), as_of))
+        snap.state_snapshot(window_history(spark, data_dir, as_of), lookup(spark, data_dir), as_of))
 
 
 def backfill_rows(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
@@ -97,13 +98,18 @@ def snapshot_backfill_job(spark: SparkSession, data_dir: str, first=None, last=N
     return stored
 
 
-def _live_totals(reports: DataFrame, checked: DataFrame, geo: DataFrame) -> DataFrame:
-    """Snapshot totals of every date, over archive rows with the stream's rows in their place."""
+def live_history(reports: DataFrame, checked: DataFrame) -> DataFrame:
+    """State history of archive rows with the stream's rows in their place."""
     live = live_rows(current_records(checked))
     archive = county_current(reports, HISTORY_CARRY)
     kept = archive.join(live.select("uid", "report_date"), ["uid", "report_date"], "left_anti")
     columns = ["report_date", "confirmed_daily", "deaths_daily", *HISTORY_CARRY]
-    history = rollup_state_daily(kept.select(*columns).unionByName(live.select(*columns))).checkpoint()
+    return rollup_state_daily(kept.select(*columns).unionByName(live.select(*columns)))
+
+
+def _live_totals(reports: DataFrame, checked: DataFrame, geo: DataFrame) -> DataFrame:
+    """Snapshot totals of every date, from archive and stream."""
+    history = live_history(reports, checked).checkpoint()
     return snap.snapshot_backfill(history, geo).select("date", "state", *RESTATED)
 
 

@@ -16,7 +16,7 @@ from casetrends.functions.indices import safe_ratio
 from casetrends.operators.history import national_totals
 from casetrends.operators.snapshot import state_snapshot
 from casetrends.operators.windows import trailing_rows_map
-from casetrends.plans.common import DEFAULT_AS_OF, history_rows, lookup
+from casetrends.plans.common import DEFAULT_AS_OF, history_rows, lookup, window_history
 from casetrends.plans.snapshots import backfill_rows
 
 
@@ -180,7 +180,7 @@ def state_rank_by_active_idx(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_top_density(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 10
                       ) -> DataFrame:
     """The k states with the highest window cases per 1,000 square miles."""
-    snap = state_snapshot(history_rows(spark, data_dir), lookup(spark, data_dir), as_of)
+    snap = state_snapshot(window_history(spark, data_dir, as_of), lookup(spark, data_dir), as_of)
     order = [F.col("density_idx").desc(), F.col("state").asc()]
     top = snap.where(F.col("density_idx").isNotNull()).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),

@@ -67,3 +67,9 @@ DECODED_MESSAGE = T.StructType([
     T.StructField("record_count", L, True),
     T.StructField("records", T.ArrayType(TYPED_RECORD), True),
 ])
+
+# How many records of a message carry a field with a JSON type.
+FIELD_TYPES = T.ArrayType(struct(("field", S), ("json_type", S), ("records", L)))
+
+# A stretch of steady growth in a state's weekly curve.
+GROWTH_PHASE = struct(("state", S), ("phase", I), ("start_week", D), ("end_week", D), ("weeks", I), ("growth", DB))

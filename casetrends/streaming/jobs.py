@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends import schemas
-from casetrends.functions.dates import hours_after_day_end, report_date_of
+from casetrends.functions.dates import hours_after_day_end
 from casetrends.operators import feed as feed_ops
 from casetrends.operators.county import HISTORY_CARRY
 from casetrends.operators.history import rollup_state_daily
 from casetrends.operators.snapshot import snapshot_columns, snapshots_for
 from casetrends.operators.windows import ranked_dates
-from casetrends.plans.common import current_rows, lookup, table_dir
+from casetrends.plans.common import archive_marks, current_rows, lookup, table_dir
 from casetrends.session import apply_job_conf, ensure_checkpoint_dir
 from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
                                      overwrite_table, path_exists, read_partitioned, read_present)
-from casetrends.sources.tables import read_county_reports, stream_table
+from casetrends.sources.tables import stream_table
 from casetrends.streaming.landing import FeedLanding, LandedBatch
 
 TOPIC_FILES = "feed_messages.parquet"
@@ -210,14 +210,6 @@ def _archive_rows(spark: SparkSession, data_dir: str, dates: list, carry=None) -
         .where(F.col("report_date").isin(dates))
 
 
-def _archive_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and latest landing time per report date: they change when rows land."""
-    return (read_county_reports(spark, data_dir)
-            .groupBy(report_date_of(F.col("date")).alias("report_date"))
-            .agg(F.count("*").alias("landed"), F.max("ingested_at").alias("latest"))
-            .where("report_date is not null"))
-
-
 def _follow_archive(spark: SparkSession, data_dir: str, root: str, load: Callable[[], None],
                     handle: Callable[[FeedLanding, LandedBatch], None]) -> None:
     """Load the archive on the first run; later rebuild the report dates whose rows changed.
@@ -229,7 +221,7 @@ def _follow_archive(spark: SparkSession, data_dir: str, root: str, load: Callabl
     path = f"{root}/archive_marks"
     apply_job_conf(spark)
     ensure_checkpoint_dir(spark)
-    now = _archive_marks(spark, data_dir).checkpoint()
+    now = archive_marks(spark, data_dir).checkpoint()
     landing = FeedLanding(spark, f"{root}/landing")
     landed = landing.report_dates()
     if not (path_exists(spark, f"{path}/_SUCCESS") and landed):

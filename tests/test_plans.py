@@ -44,3 +44,16 @@ def test_current_rows_read_only_needed_columns(spark, sf001, capsys):
     schema_line = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     assert "county" not in schema_line and "combined_name" not in schema_line
     assert "fips" not in schema_line
+
+
+def test_window_jobs_read_only_the_dates_of_the_window(spark, sf001, capsys):
+    from casetrends.plans.common import window_rows
+
+    text = plan_text(window_rows(spark, sf001, "2021-04-04"), capsys)
+    assert "GreaterThanOrEqual(date,2021-03-22)" in text and "LessThan(date,2021-04-05)" in text
+
+
+def test_live_rows_decode_messages_once(spark, sf001, capsys):
+    from casetrends.plans.feed import live_county_rows
+
+    assert "ArrowEvalPython" not in plan_text(live_county_rows(spark, sf001), capsys)
