@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrends.session import ensure_checkpoint_dir
+from casetrends.session import ensure_checkpoint_dir, shared_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,6 +19,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_compact(df: DataFrame) -> DataFrame:
+    """Like ``stored``, as a compressed table: for many narrow rows, which a checkpoint keeps at full width."""
+    path = f"{shared_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable id of every node that has an edge: rows (id, component_id).
 

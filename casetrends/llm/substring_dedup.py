@@ -6,31 +6,33 @@ Two kinds of passages are compared, by their lower-cased words, whatever white s
   by chance and stay;
 * runs of ``RUN`` words, wherever they start and end.
 
-Comparing every run would take one row per word.  So each run first names one of its short grams,
-the one with the smallest hash.  Equal runs name equal grams; only runs whose gram occurs
-elsewhere are compared.
+Comparing every run would take one row per word.  So each run first names a part of itself: it
+looks for its short gram with the smallest hash and takes the words on the side of it where the run
+has more.  Equal runs name equal parts, and a text names few different ones; only runs whose part
+occurs elsewhere are compared.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrends.llm.common import stored
+from casetrends.llm.common import stored_compact
 
 LEAST_WORDS = 8
 RUN = 50
 GRAM = 12
+PART = RUN - (RUN - GRAM) // 2
 _WORD = re.compile(r"\S+[^\S\n]*")
-_STOPS = {".", "!", "?", "…"}
-_CLOSING = "\"')]}»”’"
+# The last character of a line, or what ends a sentence.
+_END = re.compile(r"""\n|[.!?…]["')\]}»”’]*(?=\s|\Z)""")
 _SPANS = "array<struct<start:int,end:int,first_doc_id:long>>"
 
 
@@ -49,69 +51,110 @@ def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return _mixed(words[:-rest], words[rest:]) if rest else words
 
 
-def _runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs, the position of the gram that each names, and the hashes of all grams."""
+def _word_hashes(text: str) -> np.ndarray:
+    words = text.lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs, and where the part that each names starts."""
     if len(words) < RUN:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w.encode()) for w in words), np.uint64, len(words))
-    grams = _run_hashes(hashes, GRAM)
-    named = np.lib.stride_tricks.sliding_window_view(grams, RUN - GRAM + 1).argmin(axis=1)
-    return _run_hashes(hashes, RUN), named + np.arange(len(named)), grams
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    grams = np.lib.stride_tricks.sliding_window_view(_run_hashes(words, GRAM), RUN - GRAM + 1)
+    least = grams.argmin(axis=1)
+    least -= np.where(least >= PART - GRAM, PART - GRAM, 0)
+    return _run_hashes(words, RUN), least + np.arange(len(least))
 
 
-def _units(text: str, words: list[str], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _units(text: str, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shortest runs of whole sentences or lines with enough words, as ranges of words.
 
     One starts and one ends at every sentence or line, where there are enough words.  Together they
     cover every longer run, so a repeated one is found whatever stands around it.
     """
-    ends = [i for i, (word, (_, e)) in enumerate(zip(words, spans), 1)
-            if e == len(text) or text[e] == "\n" or word.rstrip(_CLOSING)[-1:] in _STOPS]
-    bounds = np.array([0, *ends])
+    ends = np.searchsorted(starts, np.array([m.start() for m in _END.finditer(text)], np.int64), side="right")
+    bounds = np.unique(np.r_[0, ends, len(starts)])
     after = np.searchsorted(bounds, bounds + LEAST_WORDS)
     before = np.searchsorted(bounds, bounds - LEAST_WORDS, side="right") - 1
-    runs = {(a, int(bounds[k])) for a, k in zip(bounds.tolist(), after.tolist()) if k < len(bounds)}
-    return sorted(runs | {(int(bounds[k]), b) for b, k in zip(bounds.tolist(), before.tolist()) if k >= 0})
+    first = np.r_[bounds[after < len(bounds)], bounds[before[before >= 0]]]
+    last = np.r_[bounds[after[after < len(bounds)]], bounds[before >= 0]]
+    ranges = np.unique(first * (len(starts) + 1) + last)
+    return ranges // (len(starts) + 1), ranges % (len(starts) + 1)
+
+
+_BASES = np.array([[0x9E3779B97F4A7C15], [0xD6E8FEB86659FD93]], np.uint64)
+_INVERSES = np.array([[pow(int(b), -1, 2 ** 64)] for b in _BASES[:, 0]], np.uint64)
+
+
+def _range_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Two hashes for every range of words, as differences of running sums over powers of a base."""
+    ones = np.ones((2, 1), np.uint64)
+    powers = np.cumprod(np.hstack([ones, np.repeat(_BASES, len(words), axis=1)]), axis=1)
+    back = np.cumprod(np.hstack([ones, np.repeat(_INVERSES, len(words), axis=1)]), axis=1)
+    terms = np.vstack([words, _mixed(words, words >> np.uint64(7))]) * powers[:, :-1]
+    sums = np.hstack([ones - ones, np.cumsum(terms, axis=1)])
+    found = (sums[:, last] - sums[:, first]) * back[:, first]
+    return _mixed(found, np.vstack([last - first] * 2).astype(np.uint64))
+
+
+def _table(ids: list, columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    """Rows from one array per document and column; ``ids`` has the document of each array."""
+    lengths = [len(c) for c in columns[0]]
+    owner = pa.array(ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(ids)), lengths)))
+    arrays = [pa.array(np.concatenate(c) if c else np.empty(0, np.int64)) for c in columns]
+    types = {"start": pa.int32(), "end": pa.int32()}
+    return pa.RecordBatch.from_arrays([owner, *[a.cast(types.get(n, pa.int64())) for a, n in zip(arrays, names)]], ["doc_id", *names])
+
+
+def _spans(text: str) -> np.ndarray:
+    return np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
 
 
-def _passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Units (digests of 16 bytes) and named grams (8 bytes) of every text."""
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Units of every text, with two hashes, and named parts, with one hash and no end."""
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            spans = [m.span() for m in _WORD.finditer(text)] if text else []
-            words = [text[s:e].rstrip().lower() for s, e in spans]
-            for a, b in _units(text, words, spans):
-                digest = hashlib.blake2b(" ".join(words[a:b]).encode(), digest_size=16).digest()
-                rows.append((digest, doc_id, spans[a][0], spans[b - 1][1]))
-            _, named, grams = _runs(words)
-            rows += [(grams[i].tobytes(), doc_id, *spans[i]) for i in np.unique(named).tolist()]
-        yield pd.DataFrame(rows, columns=["digest", "doc_id", "start", "end"])
-
-
-def _compared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs whose gram occurs elsewhere, but for those that the cut units cover anyway."""
+        ids, columns = [], [[], [], [], []]
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            spans = _spans(text or "")
+            if not len(spans):
+                continue
+            words = _word_hashes(text)
+            first, last = _units(text, spans[:, 0])
+            digests = _range_hashes(words, first, last).view(np.int64)
+            named = np.unique(_runs(words)[1])
+            parts = _run_hashes(words, PART)[named].view(np.int64) if len(named) else named
+            none = np.zeros(len(named), np.int64)
+            ids.append(doc_id)
+            for column, units, part in zip(columns, (*digests, spans[first, 0], spans[last - 1, 1]),
+                                           (parts, none, spans[named, 0], none)):
+                column.append(np.r_[units, part])
+        yield _table(ids, columns, ["digest", "other", "start", "end"])
+
+
+def _compared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs whose named part occurs elsewhere, but for those that the cut units cover anyway."""
     for batch in batches:
-        parts = []
-        for doc_id, text, cut, shared in zip(batch["doc_id"], batch["text"], batch["cut"], batch["grams"]):
-            spans = np.array([m.span() for m in _WORD.finditer(text)])
-            runs, named, _ = _runs([w.lower() for w in text.split()])
+        ids, columns = [], [[], [], []]
+        for doc_id, text, cut, shared in zip(*(c.to_pylist() for c in batch.columns)):
+            spans = _spans(text)
+            runs, named = _runs(_word_hashes(text))
             covered = np.zeros(len(spans) + 1, np.int64)
-            for c in cut:
-                a, b = np.searchsorted(spans[:, 0], [c["start"], c["end"]])
-                covered[a + 1:b + 1] = 1
-            covered = np.cumsum(covered)
+            a, b = np.searchsorted(spans[:, 0], np.array([[c["start"], c["end"]] for c in cut], np.int64).reshape(-1, 2).T)
+            np.add.at(covered, a, 1)
+            np.add.at(covered, b, -1)
+            covered = np.r_[0, np.cumsum(np.cumsum(covered[:-1]) > 0)]
             at = np.flatnonzero(np.isin(spans[named, 0], shared) & (covered[RUN:] - covered[:-RUN] < RUN))
-            parts.append(pd.DataFrame({"digest": runs[at].view(np.int64), "doc_id": doc_id,
-                                       "start": spans[at, 0], "end": spans[at + RUN - 1, 1]}))
-        yield pd.concat(parts) if parts else pd.DataFrame(columns=["digest", "doc_id", "start", "end"])
+            ids.append(doc_id)
+            for column, values in zip(columns, (runs[at].view(np.int64), spans[at, 0], spans[at + RUN - 1, 1])):
+                column.append(values)
+        yield _table(ids, columns, ["digest", "start", "end"])
 
 
-def _with_first(passages: DataFrame) -> DataFrame:
+def _with_first(passages: DataFrame, *digest: str) -> DataFrame:
     """Passages that occur more than once, each with its first occurrence."""
-    first = (passages.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"),
-                                            F.count("*").alias("n")).where("n > 1").select("digest", "first"))
-    return passages.join(first, "digest")
+    first = (passages.groupBy(*digest).agg(F.min(F.struct("doc_id", "start", "end")).alias("first"),
+                                           F.count("*").alias("n")).where("n > 1").drop("n"))
+    return passages.join(first, [*digest])
 
 
 def _repeats(passages: DataFrame) -> DataFrame:
@@ -129,17 +172,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     in the original text; the entries of a list may overlap.  Null and empty texts have no passages.
     """
     docs = docs.select("doc_id", "text")
-    found = _with_first(stored(docs.mapInPandas(_passages, "digest binary, doc_id long, start int, end int")))
+    passages = stored_compact(docs.mapInArrow(_passages, "doc_id long, digest long, other long, start int, end int"))
+    found = _with_first(passages, "digest", "other")
     span = F.struct("start", "end", "first_doc_id")
-    units = _repeats(found.where("length(digest) = 16")).select("doc_id", span.alias("cut"), F.lit(None).cast("int").alias("gram"))
-    grams = found.where("length(digest) = 8").select("doc_id", F.lit(None).cast(units.schema["cut"].dataType).alias("cut"),
-                                                     F.col("start").alias("gram"))
-    marks = stored(units.unionByName(grams).groupBy("doc_id").agg(F.collect_list("cut").alias("cut"),
-                                                                 F.collect_set("gram").alias("grams")))
-    runs = stored(docs.join(marks.where("size(grams) > 0"), "doc_id").select("doc_id", "text", "cut", "grams")
-                  .mapInPandas(_compared_runs, "digest long, doc_id long, start int, end int"))
+    units = _repeats(found.where("end > 0")).select("doc_id", span.alias("cut"), F.lit(None).cast("int").alias("part"))
+    parts = found.where("end = 0").select("doc_id", F.lit(None).cast(units.schema["cut"].dataType).alias("cut"),
+                                          F.col("start").alias("part"))
+    marks = stored_compact(units.unionByName(parts).groupBy("doc_id").agg(F.collect_list("cut").alias("cut"),
+                                                                         F.collect_set("part").alias("parts")))
+    runs = stored_compact(docs.join(marks.where("size(parts) > 0"), "doc_id").select("doc_id", "text", "cut", "parts")
+                          .mapInArrow(_compared_runs, "doc_id long, digest long, start int, end int"))
     return (marks.select("doc_id", F.explode("cut").alias("cut"))
-            .unionByName(_repeats(_with_first(runs)).select("doc_id", span.alias("cut")))
+            .unionByName(_repeats(_with_first(runs, "digest")).select("doc_id", span.alias("cut")))
             .groupBy("doc_id").agg(F.collect_list("cut").alias("cut")))
 
 
