@@ -151,7 +151,11 @@ def _compared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _with_first(passages: DataFrame, *digest: str) -> DataFrame:
-    """Passages that occur more than once, each with its first occurrence."""
+    """Passages that occur more than once, each with its first occurrence.
+
+    They are dealt by digest once, for finding the first ones and for joining them.
+    """
+    passages = passages.repartition(*digest)
     first = (passages.groupBy(*digest).agg(F.min(F.struct("doc_id", "start", "end")).alias("first"),
                                            F.count("*").alias("n")).where("n > 1").drop("n"))
     return passages.join(first, [*digest])
@@ -172,18 +176,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     in the original text; the entries of a list may overlap.  Null and empty texts have no passages.
     """
     docs = docs.select("doc_id", "text")
-    passages = stored_compact(docs.mapInArrow(_passages, "doc_id long, digest long, other long, start int, end int"))
-    found = _with_first(passages, "digest", "other")
+    passages = docs.mapInArrow(_passages, "doc_id long, digest long, other long, start int, end int")
+    found = stored_compact(_with_first(passages, "digest", "other").drop("digest", "other"))
     span = F.struct("start", "end", "first_doc_id")
     units = _repeats(found.where("end > 0")).select("doc_id", span.alias("cut"), F.lit(None).cast("int").alias("part"))
     parts = found.where("end = 0").select("doc_id", F.lit(None).cast(units.schema["cut"].dataType).alias("cut"),
                                           F.col("start").alias("part"))
     marks = stored_compact(units.unionByName(parts).groupBy("doc_id").agg(F.collect_list("cut").alias("cut"),
                                                                          F.collect_set("part").alias("parts")))
-    runs = stored_compact(docs.join(marks.where("size(parts) > 0"), "doc_id").select("doc_id", "text", "cut", "parts")
-                          .mapInArrow(_compared_runs, "doc_id long, digest long, start int, end int"))
+    runs = (docs.join(marks.where("size(parts) > 0"), "doc_id").select("doc_id", "text", "cut", "parts")
+            .mapInArrow(_compared_runs, "doc_id long, digest long, start int, end int"))
+    found = stored_compact(_repeats(_with_first(runs, "digest")))
     return (marks.select("doc_id", F.explode("cut").alias("cut"))
-            .unionByName(_repeats(_with_first(runs, "digest")).select("doc_id", span.alias("cut")))
+            .unionByName(found.select("doc_id", span.alias("cut")))
             .groupBy("doc_id").agg(F.collect_list("cut").alias("cut")))
 
 
