@@ -30,7 +30,9 @@ LEAST_WORDS = 8
 RUN = 50
 GRAM = 12
 PART = RUN - (RUN - GRAM) // 2
-_WORD = re.compile(r"\S+[^\S\n]*")
+_SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
+# Hashes of grams are compared by their upper bits, so that a number can also hold the place.
+_PLACE_BITS = np.uint64(24)
 # The last character of a line, or what ends a sentence.
 _END = re.compile(r"""\n|[.!?…]["')\]}»”’]*(?=\s|\Z)""")
 _SPANS = "array<struct<start:int,end:int,first_doc_id:long>>"
@@ -56,12 +58,23 @@ def _word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def _places_of_least(values: np.ndarray, width: int) -> np.ndarray:
+    """For every window, how far in its least value stands, the first of equal ones."""
+    if len(values) >> int(_PLACE_BITS):
+        return np.lib.stride_tricks.sliding_window_view(values, width).argmin(axis=1)
+    found, size = values << _PLACE_BITS | np.arange(len(values), dtype=np.uint64), 1
+    while 2 * size <= width:
+        found, size = np.minimum(found[:-size], found[size:]), 2 * size
+    if size < width:
+        found = np.minimum(found[:size - width], found[width - size:])
+    return (found & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64) - np.arange(len(found))
+
+
 def _runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs, and where the part that each names starts."""
     if len(words) < RUN:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    grams = np.lib.stride_tricks.sliding_window_view(_run_hashes(words, GRAM), RUN - GRAM + 1)
-    least = grams.argmin(axis=1)
+    least = _places_of_least(_run_hashes(words, GRAM) >> _PLACE_BITS, RUN - GRAM + 1)
     least -= np.where(least >= PART - GRAM, PART - GRAM, 0)
     return _run_hashes(words, RUN), least + np.arange(len(least))
 
@@ -107,7 +120,14 @@ def _table(ids: list, columns: list[list[np.ndarray]], names: list[str]) -> pa.R
 
 
 def _spans(text: str) -> np.ndarray:
-    return np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+    """Start and end of every word, with the white space after it up to a line break."""
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    space = np.r_[True, _SPACE[np.minimum(letters, 0x3001)], True]
+    turns = np.flatnonzero(space[1:] != space[:-1])
+    starts, stops = turns[::2], turns[1::2]
+    breaks = np.r_[np.flatnonzero(letters == 10), len(letters)]
+    ends = np.minimum(breaks[np.searchsorted(breaks, stops)], np.r_[starts[1:], len(letters)])
+    return np.column_stack([starts, ends])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

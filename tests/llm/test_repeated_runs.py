@@ -1,8 +1,11 @@
 """The search for repeated runs against a comparison of all of them."""
 
 import random
+import re
 
-from casetrends.llm.substring_dedup import LEAST_WORDS, RUN, repeated_passages
+import numpy as np
+
+from casetrends.llm.substring_dedup import LEAST_WORDS, RUN, _places_of_least, _spans, repeated_passages
 
 
 def test_every_repeated_run_is_cut_and_nothing_else(spark):
@@ -41,3 +44,14 @@ def test_every_repeated_run_is_cut_and_nothing_else(spark):
         held = {k for k, s in enumerate(starts) for c in cut.get(big + i, []) if c["start"] <= s < c["end"]}
         assert held == repeated.get(i, set())
     assert repeated
+
+
+def test_words_and_least_values_match_plain_searches():
+    rng = random.Random(1)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "é", "𝒳", " ", "\n", " ", "\r", "\x85", "　", "。"], k=rng.randint(0, 30)))
+        assert _spans(text).tolist() == [list(m.span()) for m in re.finditer(r"\S+[^\S\n]*", text)]
+    values = np.array(rng.choices(range(9), k=400), np.uint64)
+    for width in (1, 2, 7, 39, 64, 400):
+        plain = [int(values[i:i + width].argmin()) for i in range(len(values) - width + 1)]
+        assert _places_of_least(values, width).tolist() == plain
