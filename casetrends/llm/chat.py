@@ -2,13 +2,13 @@
 
 A turn reads ``### role: text</turn>`` and a line break.  Adjacent turns of one role share a
 header, with ``<part>`` between their texts.  Control strings inside roles and texts are escaped
-with a backslash, so the turns can be read back exactly.  Everything is Spark expressions over
-the conversation's sorted turns.
+with a backslash, so the turns can be read back exactly.  Everything is Spark expressions: marks and
+positions come from a window over each conversation's turns, and arrays put its text together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HEAD, END, PART, ROLE_END = "### ", "</turn>\n", "<part>", ": "
@@ -40,28 +40,21 @@ def format_chats(turns: DataFrame, learned_role: str = "assistant") -> DataFrame
     roles and texts count as empty.  Positions are code points from 0 and cover the texts of
     ``learned_role`` only, neither headers nor marks.  An empty table gives no rows.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    rows = rows.withColumn("turns", F.transform("turns", lambda t: F.struct(
-        t["role"].alias("role"), escaped(t["role"]).alias("name"), escaped(t["text"]).alias("text"))))
-    rows = rows.withColumn("pieces", F.expr(f"""
-        transform(turns, (t, i) -> struct(
-            case when i = 0 then concat('{HEAD}', t.name, '{ROLE_END}')
-                 when t.role = turns[i - 1].role then '{PART}'
-                 else concat('</turn>', chr(10), '{HEAD}', t.name, '{ROLE_END}') end as mark,
-            t.text as text, t.role as role))"""))
-    starts = F.expr("""
-        aggregate(pieces, struct(0 as at, cast(array() as array<int>) as starts),
-                  (s, p) -> struct(s.at + length(p.mark) + length(p.text) as at,
-                                   array_append(s.starts, s.at + length(p.mark)) as starts),
-                  s -> s.starts)""")
-    spans = F.filter(F.transform(F.arrays_zip("pieces", "starts"), lambda z: F.struct(
-        z["starts"].alias("start"), F.length(z["pieces"]["text"]).alias("length"),
-        (z["pieces"]["role"] == learned_role).alias("learned"))), lambda s: s["learned"])
-    text = F.concat(F.array_join(F.transform("pieces", lambda p: F.concat(p["mark"], p["text"])), ""), F.lit(END))
-    return rows.withColumn("starts", starts).select(
-        "conv_id", text.alias("text"),
-        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"))).alias("loss"))
+    rows = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    rows = rows.withColumn("at", F.row_number().over(order)).withColumn("before", F.lag("role").over(order))
+    head = F.concat(F.lit(HEAD), escaped(F.col("role")), F.lit(ROLE_END))
+    mark = (F.when(F.col("before").isNull(), head).when(F.col("before") == F.col("role"), PART)
+            .otherwise(F.concat(F.lit(END), head)))
+    rows = rows.select("conv_id", "at", mark.alias("mark"), escaped(F.col("text")).alias("text"),
+                       (F.col("role") == learned_role).alias("learned"))
+    length = F.length("text")
+    so_far = F.sum(F.length("mark") + length).over(Window.partitionBy("conv_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    span = F.struct((so_far - length).cast("int").alias("start"), length.alias("length"))
+    pieces = rows.select("conv_id", F.struct("at", F.concat("mark", "text").alias("piece"), F.when(F.col("learned"), span).alias("span")).alias("p"))
+    chats = pieces.groupBy("conv_id").agg(F.sort_array(F.collect_list("p")).alias("p"))
+    return chats.select("conv_id", F.concat(F.array_join("p.piece", ""), F.lit(END)).alias("text"),
+                        F.filter("p.span", lambda s: s.isNotNull()).alias("loss"))
 
 
 def read_turns(text: Column) -> Column:
@@ -76,13 +69,23 @@ def read_turns(text: Column) -> Column:
     return F.flatten(F.transform(blocks, turns))
 
 
+def learned_text(text: Column, loss: Column) -> Column:
+    """The texts under the loss spans, unescaped and joined.
+
+    Cut from a form with four bytes a character, where every position is found at once.
+    """
+    def spans(wide: Column) -> Column:
+        return F.array_join(F.transform(loss, lambda s: unescaped(F.decode(
+            F.substring(wide, s["start"] * 4 + 1, s["length"] * 4), "UTF-32"))), "")
+    return F.transform(F.array(F.encode(text, "UTF-32")), spans)[0]
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations and reads them back: sizes and digests of turns and learned text."""
-    learned = F.array_join(F.transform("loss", lambda s: unescaped(
-        F.substr(F.col("text"), s["start"] + 1, s["length"]))), "")
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return (format_chats(turns).withColumn("turns", read_turns(F.col("text"))).withColumn("learned", learned)
+    return (format_chats(turns).withColumn("turns", read_turns(F.col("text")))
+            .withColumn("learned", learned_text(F.col("text"), F.col("loss")))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                     F.sha2(spoken, 256).alias("turns_sha256"),
                     F.length("learned").cast("long").alias("loss_chars"),
