@@ -15,7 +15,7 @@ from casetrends.operators.ranking import positions
 from casetrends.operators.series import (county_spans, expanded_spans, previous_row,
                                          report_calendar)
 from casetrends.operators.snapshot import state_snapshot
-from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, current_rows, history_rows,
+from casetrends.plans.common import (DEFAULT_AS_OF, archive_dates, current_rows,
                                      lookup, table_dir, window_history, window_rows)
 from casetrends.sinks.tables import overwrite_table
 from casetrends.sources.tables import read_county_reports

@@ -11,7 +11,6 @@ from casetrends.functions.dates import (as_date, day_spine, hours_after_day_end,
                                         report_text_between)
 from casetrends.functions.messages import KNOWN_FIELDS, encode_records, field_types
 from casetrends.operators import feed as feed_ops
-from casetrends.operators.county import HISTORY_CARRY
 from casetrends.operators.geo import trim_spaces
 from casetrends.operators.history import rollup_state_daily
 from casetrends.operators.ranking import positions

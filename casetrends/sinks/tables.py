@@ -38,14 +38,15 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType,
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          fmt: str = "parquet", options: dict[str, str] | None = None,
                          cluster_by: list[str] | None = None,
-                         buckets: int | None = None) -> None:
+                         buckets: int | None = None, tasks: int = 0) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest.
 
     With ``cluster_by``, rows are first hash-partitioned on the partition
     columns plus a bucket of the cluster keys, so each task writes whole
     (date, bucket) groups: a small table gets one file per date, and a
     large date is spread over ``buckets`` tasks (default: one per 16 cores
-    of the cluster).  Hashing needs no sampling pass over the input.
+    of the cluster).  There is a task for every core, or ``tasks`` if those are more.  Hashing needs
+    no sampling pass over the input.
     """
     if cluster_by is not None:
         slices = df.sparkSession.sparkContext.defaultParallelism
@@ -53,7 +54,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
         keys = [F.col(c) for c in partition_by]
         if cluster_by and count > 1:
             keys.append(F.pmod(F.xxhash64(*cluster_by), F.lit(count)))
-        df = df.repartition(slices, *keys)
+        df = df.repartition(max(slices, tasks), *keys)
     writer = (df.write.mode("overwrite").format(fmt)
               .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
     for key, value in (options or {}).items():

@@ -57,3 +57,12 @@ def test_live_rows_decode_messages_once(spark, sf001, capsys):
     from casetrends.plans.feed import live_county_rows
 
     assert "ArrowEvalPython" not in plan_text(live_county_rows(spark, sf001), capsys)
+
+
+def test_large_dates_are_written_by_several_tasks(spark, sf001, scratch, monkeypatch):
+    import os
+
+    monkeypatch.setattr(archive, "ROWS_PER_TASK", 20)
+    written = archive.county_csv_archive(spark, sf001, warehouse=scratch)
+    files = [sum(f.endswith(".csv") for f in names) for _, _, names in os.walk(scratch + "/county_csv")]
+    assert max(files) > 1 and written.count() == archive.county_current_job(spark, sf001).count()
