@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ def stored_compact(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_documents(docs: DataFrame, function: Callable, columns: str) -> DataFrame:
+    """``docs.mapInPandas`` with ``doc_id`` and ``columns`` as its result; ids stay exact.
+
+    The ids travel as text, since pandas turns whole numbers beside a null into floats.
+    """
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    return (rows.mapInPandas(function, f"doc_id string, {columns}")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable id of every node that has an edge: rows (id, component_id).
 

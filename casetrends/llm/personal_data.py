@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrends.llm.common import map_documents
+
 KINDS = ["email", "ip", "card", "phone"]
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -214,10 +216,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: (doc_id, standard, added), lists of spans (kind, start, end).
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Positions count code points,
-    ends are exclusive.  Null and empty texts have no spans; an empty table gives no rows.
+    ends are exclusive.  Null and empty texts have no spans, repeated rows and rows without an id
+    stay, and an empty table gives no rows.
     """
-    return docs.select("doc_id", "text").mapInPandas(
-        _finder(train_span_classifier(docs)), f"doc_id long, standard {_SPAN}, added {_SPAN}")
+    return map_documents(docs.select("doc_id", "text"), _finder(train_span_classifier(docs)),
+                         f"standard {_SPAN}, added {_SPAN}")
 
 
 def redacted(text: str | None, weights: np.ndarray) -> str | None:

@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrends.llm.common import map_documents
+
 WORD_SLOTS = 1 << 14
 BINS = 24
 FACTORS = 8
@@ -159,7 +161,7 @@ def quality_scores(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 
     Only the text is looked at.  Null texts score as empty ones; an empty table gives no rows.
     """
-    return docs.select("doc_id", "text").mapInPandas(_scorer(model), "doc_id long, score double")
+    return map_documents(docs.select("doc_id", "text"), _scorer(model), "score double")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = KEEP_SCORE) -> DataFrame:

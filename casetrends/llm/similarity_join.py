@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrends.llm.common import connected_components, stored
+from casetrends.llm.common import connected_components, map_documents, stored
 
 SHINGLE = 5
 SKETCH = 48
@@ -202,8 +202,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    sketches = stored(docs.mapInPandas(
-        _sketches, "doc_id long, n_shingles long, digest binary, sketch array<long>"))
+    sketches = stored(map_documents(docs, _sketches, "n_shingles long, digest binary, sketch array<long>"))
     distinct = (sketches.where("digest is not null").groupBy("digest")
                 .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                      F.first("sketch").alias("sketch")))
