@@ -12,8 +12,10 @@ have a Jaccard similarity of 0.75 or more.  The join runs in four steps:
    thousands of documents quote out of the candidate groups.
 3. Groups of candidates, cut into blocks of bounded size, are searched on the full sets with
    DivideSkip: short inverted lists are merged, long ones are probed by binary search, and every
-   survivor's Jaccard similarity is computed exactly.
-4. The links found are joined into components.
+   survivor's Jaccard similarity is computed exactly.  A group larger than a block is first
+   compared with one of its parts only, which connects most of a group of copies.
+4. The links found are joined into components.  Documents of a large group outside its largest
+   component are then compared with the whole group; pairs inside that component need no look.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.llm.common import connected_components, map_documents, stored
@@ -168,31 +170,74 @@ def candidate_groups(sketches: DataFrame) -> DataFrame:
         met["doc_id"], "n_shingles", F.col("component_id").alias("group_id"))
 
 
-def _blocks(candidates: DataFrame) -> DataFrame:
-    """Assign candidates to blocks of about ``BLOCK_SHINGLES``: rows (doc_id, block, cross, first).
+def _parts(weight: str) -> Column:
+    return F.ceil(F.col(weight) / BLOCK_SHINGLES).cast("int")
 
-    Small groups share a block.  A larger group is cut into parts, and every pair of parts is a
-    block of its own.
+
+def _placed(candidates: DataFrame) -> DataFrame:
+    """Candidates with the number of parts of their group and their own: (doc_id, n_shingles, group_id, parts, part)."""
+    sizes = (candidates.groupBy("group_id").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("members"))
+             .where("members > 1").select("group_id", _parts("weight").alias("parts")))
+    return candidates.join(sizes, "group_id").select(
+        "doc_id", "n_shingles", "group_id", "parts", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)").alias("part"))
+
+
+def _first_blocks(placed: DataFrame) -> DataFrame:
+    """Blocks of the first search: rows (member, block, cross, first).
+
+    Small groups share blocks of about ``BLOCK_SHINGLES``.  Every part of a larger group meets the
+    group's part 0.
     """
-    sizes = candidates.groupBy("group_id").agg(F.sum("n_shingles").alias("weight"),
-                                               F.count("*").alias("members")).where("members > 1")
-    total = sizes.agg(F.sum("weight")).first()[0] or 0
-    shared_blocks = total // BLOCK_SHINGLES + 1
-    parts = F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")
-    rows = candidates.join(sizes.select("group_id", parts.alias("parts")), "group_id").withColumn(
-        "part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
-    return rows.select(
-        F.col("doc_id").alias("member"),
-        F.explode(F.expr("""
-            if(parts = 1,
-               array(struct(concat('s', pmod(xxhash64(group_id), %d)) as block,
-                            false as cross, true as first)),
-               transform(sequence(0, parts - 1), other -> struct(
-                   concat_ws('-', group_id, least(part, other), greatest(part, other)) as block,
-                   part <> other as cross, part < other as first)))""" % shared_blocks)).alias("b")
+    total = placed.where("parts = 1").agg(F.sum("n_shingles")).first()[0] or 0
+    return placed.select(F.col("doc_id").alias("member"), F.explode(F.expr(f"""
+        if(parts = 1,
+           array(struct(concat('s', pmod(xxhash64(group_id), {total // BLOCK_SHINGLES + 1})) as block,
+                        false as cross, true as first)),
+           transform(if(part = 0, sequence(0, parts - 1), array(part)), other -> struct(
+               concat_ws('-', group_id, other) as block, other > 0 as cross, part = 0 as first)))""")).alias("b")
     ).select("member", "b.*")
 
 
+def _left_over(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Large groups with documents outside their largest component: (doc_id, group_id, rest, part, rests, mains).
+
+    ``rest`` marks those documents.  They and the others are cut into ``rests`` and ``mains`` parts.
+    """
+    large = placed.where("parts > 1").join(classes, placed["doc_id"] == classes["id"], "left").select(
+        "doc_id", "n_shingles", "group_id", F.coalesce("component_id", "doc_id").alias("class"))
+    counts = large.groupBy("group_id", "class").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"))
+    groups = (counts.groupBy("group_id").agg(F.max(F.struct("n", "class", "weight")).alias("main"),
+                                             F.sum("weight").alias("weight"))
+              .withColumn("others", F.col("weight") - F.col("main.weight")).where("others > 0")
+              .select("group_id", F.col("main.class").alias("main"), _parts("others").alias("rests"),
+                      _parts("main.weight").alias("mains")))
+    rest = F.col("class") != F.col("main")
+    return large.join(groups, "group_id").select(
+        "doc_id", "group_id", rest.alias("rest"), "rests", "mains",
+        F.expr("cast(pmod(xxhash64(doc_id), if(class <> main, rests, mains)) as int)").alias("part"))
+
+
+def _second_blocks(left: DataFrame) -> DataFrame:
+    """Blocks in which left-over documents meet each other and the rest of their group."""
+    return left.select(F.col("doc_id").alias("member"), F.explode(F.expr("""
+        if(rest,
+           concat(transform(sequence(0, rests - 1), other -> struct(
+                      concat_ws('-', group_id, 'r', least(part, other), greatest(part, other)) as block,
+                      part <> other as cross, part <= other as first)),
+                  transform(sequence(0, mains - 1), other -> struct(
+                      concat_ws('-', group_id, 'm', part, other) as block, true as cross, true as first))),
+           transform(sequence(0, rests - 1), other -> struct(
+               concat_ws('-', group_id, 'm', other, part) as block, true as cross, false as first)))""")).alias("b")
+    ).select("member", "b.*")
+
+
+def _links(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Links (a, b) that connect what is linked within the blocks."""
+    return (docs.join(blocks, docs["doc_id"] == blocks["member"])
+            .select("doc_id", "text", "block", "cross", "first")
+            .groupBy("block").applyInPandas(_search, "a long, b long"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: (doc_id, n_shingles, component_id).
 
@@ -206,11 +251,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     distinct = (sketches.where("digest is not null").groupBy("digest")
                 .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                      F.first("sketch").alias("sketch")))
-    blocks = _blocks(candidate_groups(distinct))
-    links = (docs.join(blocks, docs["doc_id"] == blocks["member"])
-             .select("doc_id", "text", "block", "cross", "first")
-             .groupBy("block").applyInPandas(_search, "a long, b long"))
-    classes = connected_components(links)
+    placed = stored(_placed(candidate_groups(distinct)))
+    classes = connected_components(_links(docs, _first_blocks(placed)))
+    left = stored(_left_over(placed, classes))
+    if not left.isEmpty():
+        classes = connected_components(classes.unionByName(
+            _links(docs, _second_blocks(left)).toDF("id", "component_id")))
     stands = (sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("stand")))
     return (sketches.select("doc_id", "n_shingles", "digest").join(stands, "digest", "left")
             .join(classes, F.col("stand") == classes["id"], "left")

@@ -59,6 +59,21 @@ def test_large_groups_split_into_blocks_give_the_same_links(docs, monkeypatch):
     assert sorted(map(tuple, similarity_join.near_duplicate_groups(docs).collect())) == whole
 
 
+def test_chains_through_a_large_group_keep_every_link(spark, monkeypatch):
+    """Made-up texts that change step by step, so the ends are linked only through those between."""
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 1500)
+    said, other = text(5, 120).split(), text(6, 120).split()
+    steps = [" ".join(other[:k] + said[k:]) for k in range(0, 121, 5) if k not in (60, 65, 70)]
+    rows = [(i, t) for i, t in enumerate(random.Random(3).sample(steps, len(steps)) + [steps[0] + f" x{k}" for k in range(9)])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    searched = []
+    left_over = similarity_join._left_over
+    monkeypatch.setattr(similarity_join, "_left_over", lambda *a: searched.append(left_over(*a)) or searched[-1])
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similarity_join.near_duplicate_groups(table).collect()}
+    assert got == jaccard_groups(table.collect())
+    assert len({c for _, c in got.values()}) > 1 and searched[0].where("rest").count() > 0
+
+
 def test_divide_skip_finds_every_link():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 1 << 60, 100).astype(np.uint64)
