@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 13
 HIT_SHARE = 20
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 100_000_000
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PIECE = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,9 +39,9 @@ def _windows(benchmark: DataFrame) -> DataFrame:
         .groupBy("length", "window").agg(F.collect_set("item_id").alias("items")))
 
 
-def _lookup(df: DataFrame, rows: int) -> DataFrame:
+def _lookup(df: DataFrame, size: int) -> DataFrame:
     """``df`` as a broadcast hash set while it is small; a larger one is joined by shuffling."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def window_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -50,10 +50,12 @@ def window_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``start`` counts the document's words from 0.
     """
     windows = _windows(benchmark)
-    counts = {r["length"]: r["n"] for r in windows.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    ids = F.array_join(F.transform("items", lambda i: i.cast("string")), ",")
+    sizes = {r["length"]: r["size"] for r in windows.groupBy("length").agg(
+        F.sum(F.octet_length("window") + F.octet_length(ids)).alias("size")).collect()}
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
     found = None
-    for length, rows in sorted(counts.items()):
+    for length, size in sorted(sizes.items()):
         gram = max(1, 2 * length // 5)
         stride = length - gram + 1
         own = windows.where(F.col("length") == length)
@@ -66,11 +68,11 @@ def window_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 array_join(slice(words, at + 1, {gram}), ' ') as gram, {first} as first,
                 slice(words, {first} + 1, at + {length} - {first}) as near))""")).alias("p"))
             .select("doc_id", "p.*"))
-        near = places.join(_lookup(grams, rows * stride), "gram", "left_semi")
+        near = places.join(_lookup(grams, size * stride), "gram", "left_semi")
         spans = near.where(F.size("near") >= length).select("doc_id", F.explode(F.expr(f"""
             transform(sequence(0, size(near) - {length}), s -> struct(
                 first + s as start, array_join(slice(near, s + 1, {length}), ' ') as window))""")).alias("w"))
-        hits = (spans.select("doc_id", "w.*").join(_lookup(own, rows), "window")
+        hits = (spans.select("doc_id", "w.*").join(_lookup(own, size), "window")
                 .select("doc_id", "start", "length", "items"))
         found = hits if found is None else found.unionByName(hits)
     if found is None:
