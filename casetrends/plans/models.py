@@ -99,13 +99,12 @@ def weekly_rate_features(current: DataFrame) -> tuple[DataFrame, list]:
     Weeks are the Monday-to-Sunday weeks holding any report date; missing
     weeks are 0.  The week list is bounded by the calendar.
     """
-    latest = current.groupBy("uid").agg(F.max_by("population", "report_date").alias("pop")) \
-        .where(F.col("pop") > 0)
-    weeks = [r["w"] for r in current.select(week_start(F.col("report_date")).alias("w"))
-             .distinct().orderBy("w").collect()]
-    per_week = current.withColumn("w", week_start(F.col("report_date"))) \
-        .join(latest, "uid").groupBy("uid", "pop").pivot("w", weeks) \
-        .agg(F.sum(F.coalesce(F.col("confirmed_daily"), F.lit(0))))
+    weekly = current.groupBy("uid", week_start(F.col("report_date")).alias("w")).agg(
+        F.sum(F.coalesce(F.col("confirmed_daily"), F.lit(0))).alias("cases"),
+        F.max(F.struct("report_date", "population")).alias("last")).persist()
+    latest = weekly.groupBy("uid").agg(F.max("last")["population"].alias("pop")).where(F.col("pop") > 0)
+    weeks = [r["w"] for r in weekly.select("w").distinct().orderBy("w").collect()]
+    per_week = weekly.join(latest, "uid").groupBy("uid", "pop").pivot("w", weeks).agg(F.sum("cases"))
     cols = [str(w) for w in weeks]
     features = per_week.select("uid", *[
         (F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("double") * 1000.0 / F.col("pop"))
@@ -113,11 +112,16 @@ def weekly_rate_features(current: DataFrame) -> tuple[DataFrame, list]:
     return features, [f"w{i}" for i in range(len(cols))]
 
 
+# Executors add up a cluster's members in any order, which moves its mean by rounding alone and would
+# never end a run at zero tolerance.  A county that changes its cluster moves the mean by far more.
+SETTLED = 1e-9
+
+
 def county_trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 11,
                                max_iter: int = 300, attempts: int = 5) -> DataFrame:
     """Group counties into k clusters of similar weekly case-rate trajectories.
 
-    Distributed k-means (Spark ML) run to convergence (zero tolerance), so
+    Distributed k-means (Spark ML) run until no county changes its cluster, so
     each centroid is the mean of its members and each county sits with its
     nearest centroid.  A run that leaves a cluster empty or has not converged
     after ``max_iter`` iterations is repeated with the next seed; if every
@@ -127,10 +131,11 @@ def county_trajectory_clusters(spark: SparkSession, data_dir: str, k: int = 8, s
     from pyspark.ml.feature import VectorAssembler
 
     features, names = weekly_rate_features(current_rows(spark, data_dir, ["state", "population"]))
+    # Every iteration reads all vectors, so they lie in one part per core rather than in many small ones.
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(features) \
-        .select("uid", "features").cache()
+        .select("uid", "features").repartition(spark.sparkContext.defaultParallelism, "uid").cache()
     for attempt in range(attempts):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
+        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=SETTLED,
                        featuresCol="features", predictionCol="cluster").fit(vectors)
         assigned = model.transform(vectors)
         sizes = assigned.groupBy("cluster").count().count()

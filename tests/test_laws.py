@@ -334,3 +334,12 @@ def test_clusters_that_do_not_converge_are_an_error(spark, sf001):
     assert models.county_trajectory_clusters(spark, sf001).select("cluster").distinct().count() == 8
     with pytest.raises(RuntimeError):
         models.county_trajectory_clusters(spark, sf001, max_iter=1, attempts=1)
+
+
+def test_clustering_ends_despite_rounding_and_reads_few_parts(spark, sf001, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    fit, runs = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: runs.append((self.getTol(), rows.rdd.getNumPartitions())) or fit(self, rows))
+    models.county_trajectory_clusters(spark, sf001, k=3)
+    assert runs and all(0 < tol < 1e-6 and parts <= spark.sparkContext.defaultParallelism for tol, parts in runs)
