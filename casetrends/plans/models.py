@@ -217,9 +217,8 @@ def reproduction_number(spark: SparkSession, data_dir: str, window: int = 7,
 # County anomaly scores
 # --------------------------------------------------------------------------
 
-def _median(values: Column) -> Column:
-    """Median of a small array (the trailing reports of one county); NULL when empty."""
-    ordered = F.array_sort(values)
+def _middle(ordered: str) -> Column:
+    """Median of a small sorted array (the trailing reports of one county); NULL when empty."""
     n = F.size(ordered)
     lo = F.element_at(ordered, F.floor((n - 1) / 2).cast("int") + 1)
     hi = F.element_at(ordered, F.floor(n / 2).cast("int") + 1)
@@ -238,18 +237,19 @@ def county_anomaly_scores(spark: SparkSession, data_dir: str, history: int = 14,
     rows = current_rows(spark, data_dir, ["state"]).select("uid", "report_date", "state",
                                                 "confirmed_daily", "deaths_daily")
     w = Window.partitionBy("uid").orderBy("report_date").rowsBetween(-history, -1)
-    scored = rows.withColumn("exp_c", _median(F.collect_list("confirmed_daily").over(w))) \
-        .withColumn("exp_d", _median(F.collect_list("deaths_daily").over(w))) \
+    scored = rows.withColumn("last_c", F.sort_array(F.collect_list("confirmed_daily").over(w))) \
+        .withColumn("last_d", F.sort_array(F.collect_list("deaths_daily").over(w))) \
+        .withColumn("exp_c", _middle("last_c")).withColumn("exp_d", _middle("last_d")) \
         .withColumn("res_c", F.col("confirmed_daily") - F.col("exp_c")) \
         .withColumn("res_d", F.col("deaths_daily") - F.col("exp_d"))
-    spread = scored.groupBy("uid").agg(
-        F.percentile_approx(F.abs("res_c"), 0.5, 1000).alias("mad_c"),
-        F.percentile_approx(F.abs("res_d"), 0.5, 1000).alias("mad_d"))
-    joined = scored.join(spread, "uid")
+    # One row per report date and county, so a county's spread comes from the same pass over its rows.
+    county = Window.partitionBy("uid")
+    judged = scored.withColumn("mad_c", F.percentile_approx(F.abs("res_c"), 0.5, 1000).over(county)) \
+        .withColumn("mad_d", F.percentile_approx(F.abs("res_d"), 0.5, 1000).over(county))
     z_c = F.abs(F.col("res_c")) / (F.lit(1.4826) * F.coalesce("mad_c", F.lit(0.0)) + 1.0)
     z_d = F.abs(F.col("res_d")) / (F.lit(1.4826) * F.coalesce("mad_d", F.lit(0.0)) + 1.0)
     score = F.greatest(F.coalesce(z_c, F.lit(0.0)), F.coalesce(z_d, F.lit(0.0)))
-    return joined.select("uid", "report_date", "state", "confirmed_daily",
+    return judged.select("uid", "report_date", "state", "confirmed_daily",
                          F.col("exp_c").alias("expected_confirmed"), "deaths_daily",
                          F.col("exp_d").alias("expected_deaths"), score.alias("score"),
                          (score > threshold).alias("anomaly"))

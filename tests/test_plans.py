@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from casetrends import schemas
-from casetrends.plans import archive, snapshots
+from casetrends.plans import archive, models, snapshots
 from casetrends.sinks.tables import read_present
 
 
@@ -66,3 +66,8 @@ def test_large_dates_are_written_by_several_tasks(spark, sf001, scratch, monkeyp
     written = archive.county_csv_archive(spark, sf001, warehouse=scratch)
     files = [sum(f.endswith(".csv") for f in names) for _, _, names in os.walk(scratch + "/county_csv")]
     assert max(files) > 1 and written.count() == archive.county_current_job(spark, sf001).count()
+
+
+def test_anomaly_scores_read_the_archive_once(spark, sf001, capsys):
+    models.county_anomaly_scores(spark, sf001).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
