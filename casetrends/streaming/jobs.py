@@ -252,9 +252,9 @@ def stream_county_upsert(spark: SparkSession, data_dir: str, warehouse: str | No
     merged = f"{root}/county"
 
     def load() -> None:
-        overwrite_partitions(current_rows(spark, data_dir)
+        overwrite_partitions(current_rows(spark, data_dir, by_date=True)
                              .withColumn("msg_id", F.lit(None).cast("bigint")),
-                             merged, ["report_date"], cluster_by=["uid"])
+                             merged, ["report_date"])
 
     def handle(landing: FeedLanding, landed: LandedBatch) -> None:
         dates = landed.report_dates
