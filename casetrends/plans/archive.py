@@ -9,7 +9,7 @@ from casetrends import schemas
 from casetrends.functions.dates import as_date
 from casetrends.functions.state_files import state_file
 from casetrends.operators.geo import LookupConflict, clean_lookup, conflicting_states
-from casetrends.plans.common import archive_dates, archive_marks, current_rows, history_rows, table_dir
+from casetrends.plans.common import archive_dates, current_rows, history_rows, table_dir
 from casetrends.session import ensure_checkpoint_dir
 from casetrends.sinks.tables import (create_if_absent, overwrite_dates, overwrite_partitions,
                                      overwrite_table, read_partitioned, read_present)
@@ -122,28 +122,19 @@ CSV_OPTIONS = {
 }
 
 
-# County rows that one task writes to the CSV archive, about 100 MB.
-ROWS_PER_TASK = 1_000_000
-
-
-def write_county_csv(rows: DataFrame, path: str, buckets: int | None = None, tasks: int = 0) -> None:
+def write_county_csv(rows: DataFrame, path: str, gathered: bool = False) -> None:
     """CSV files with a header, one folder per report date, no row-number column.
 
     NULL is written as an empty field and the empty string as ``""``, so the
-    two stay apart on read; surrounding spaces are kept.
+    two stay apart on read; surrounding spaces are kept.  ``gathered`` rows already lie together by date.
     """
     overwrite_partitions(rows, path, ["report_date"], fmt="csv", options=CSV_OPTIONS,
-                         cluster_by=["uid"], buckets=buckets, tasks=tasks)
+                         cluster_by=None if gathered else ["uid"])
 
 
 def county_csv_archive(spark: SparkSession, data_dir: str, warehouse: str | None = None
                        ) -> DataFrame:
-    """Archive current county rows as dated CSV folders and read them back by header.
-
-    The number of tasks, in all and per date, follows the number of landed rows.
-    """
+    """Archive current county rows as dated CSV folders and read them back by header."""
     path = table_dir(spark, data_dir, "county_csv", warehouse)
-    rows = current_rows(spark, data_dir)
-    most, total = archive_marks(spark, data_dir).agg(F.max("landed"), F.sum("landed")).first()
-    write_county_csv(rows, path, buckets=(most or 0) // ROWS_PER_TASK + 1, tasks=(total or 0) // ROWS_PER_TASK + 1)
+    write_county_csv(current_rows(spark, data_dir, by_date=True), path, gathered=True)
     return read_county_csv(spark, path)
