@@ -14,22 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import MICROS_PER_DAY
-from casetrends.operators.county import HISTORY_CARRY, with_report_date
+from casetrends.operators.county import HISTORY_CARRY, gathered_by_date, with_report_date
 from casetrends.operators.snapshot import WINDOW, finish_snapshot
 
 TRACKED = [*HISTORY_CARRY, "confirmed_daily", "deaths_daily"]
 
 
-def county_versions(reports: DataFrame) -> DataFrame:
+def county_versions(reports: DataFrame, by_date: bool = False) -> DataFrame:
     """One row per (uid, report_date) and time span in which its known values stay the same.
 
     Of the rows that land at one instant, the one that ``county_current`` would pick counts.
     ``valid_from`` belongs to the span, ``valid_to`` does not; it is null while the version is current.
+    With ``by_date``, rows come out gathered by report date, ready to be stored that way.
     """
     ranked = ["confirmed_daily", "deaths_daily", *HISTORY_CARRY]
-    landed = (with_report_date(reports).groupBy("uid", "report_date", "ingested_at")
+    keyed = gathered_by_date(reports) if by_date else with_report_date(reports)
+    landed = (keyed.groupBy("report_date", "uid", "ingested_at")
               .agg(F.max(F.struct(*ranked)).alias("v")))
-    key = Window.partitionBy("uid", "report_date").orderBy("ingested_at")
+    key = Window.partitionBy("report_date", "uid").orderBy("ingested_at")
     news = landed.withColumn("before", F.lag("v").over(key)).where(~F.col("v").eqNullSafe(F.col("before")))
     return news.select("uid", "report_date", F.col("ingested_at").alias("valid_from"),
                        F.lead("ingested_at").over(key).alias("valid_to"), *[F.col(f"v.{c}").alias(c) for c in TRACKED])

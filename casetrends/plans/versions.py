@@ -15,9 +15,9 @@ from casetrends.sources.tables import read_county_reports
 def county_version_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every version of each county report with its time span, stored by report date and read back."""
     apply_job_conf(spark)
-    versions = county_versions(read_county_reports(spark, data_dir))
+    versions = county_versions(read_county_reports(spark, data_dir), by_date=True)
     path = table_dir(spark, data_dir, "county_versions", warehouse)
-    overwrite_partitions(versions, path, ["report_date"], cluster_by=["uid"])
+    overwrite_partitions(versions, path, ["report_date"])
     return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
 
 

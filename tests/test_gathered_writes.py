@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetrends.operators import county
-from casetrends.plans import archive
+from casetrends.plans import archive, versions
 from casetrends.sources.tables import read_county_reports
 from casetrends.streaming import jobs
 
@@ -16,6 +16,7 @@ class Stored(Exception):
 @pytest.mark.parametrize("module, job", [
     (jobs, "stream_county_upsert"),
     (archive, "county_csv_archive"),
+    (versions, "county_version_history"),
 ])
 def test_rows_are_shuffled_once_before_they_are_stored(spark, sf001, scratch, monkeypatch, module, job):
     shuffles = []
